@@ -123,3 +123,158 @@ def catalog_job(spark: SparkSession, root: str) -> DataFrame:
     run = run_catalog_job(read_table(spark, root, "tle_lines"), read_table(spark, root, "feed_hints"),
                           fresh_dir(spark, "catalog"))
     return run.catalog
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain window functions over each whole feed, independent of the bucketed neighbour lookup.
+
+_WS_CLASS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+# Listed feeds as stripped, non-blank lines.
+FEED_SCAN_SQL = r"""
+SELECT l.feed, h.hint, l.line_no, t.text
+FROM tle_lines l
+JOIN feed_hints h ON h.feed = l.feed,
+LATERAL (SELECT regexp_replace(l.text, '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g') AS text) t
+WHERE length(t.text) > 0
+"""
+
+_NEIGHBOURS = r"""
+scan AS (""" + FEED_SCAN_SQL + r"""),
+nb AS (
+  SELECT *,
+    lag(text, 1) OVER w AS p1, lag(text, 2) OVER w AS p2, lag(line_no, 1) OVER w AS p1_no,
+    lead(text, 1) OVER w AS n1, lead(text, 2) OVER w AS n2
+  FROM scan WINDOW w AS (PARTITION BY feed ORDER BY line_no)),
+rec AS (
+  SELECT feed, hint, p1_no AS name_line_no, p1 AS name, text AS line1, n1 AS line2
+  FROM nb
+  WHERE starts_with(text, '1 ') AND coalesce(starts_with(n1, '2 '), false)
+    AND p1 IS NOT NULL AND NOT starts_with(p1, '1 ') AND NOT starts_with(p1, '2 '))
+"""
+
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+
+def _decodable_sql(l1: str, l2: str) -> str:
+    def f(line, a, b):
+        return f"trim(substring({line}, {a}, {b - a + 1}))"
+    checks = [
+        (f(l1, 3, 7), r"'^([0-9]{5}|[A-HJ-NP-Z][0-9]{4})$'"),
+        (f(l1, 19, 20), r"'^[0-9]{2}$'"),
+        (f(l1, 21, 32), _DECIMAL),
+        (f(l1, 54, 61), r"'^[+-]?[0-9]{5}[+-][0-9]$'"),
+        (f(l2, 3, 7), r"'^([0-9]{5}|[A-HJ-NP-Z][0-9]{4})$'"),
+        (f(l2, 9, 16), _DECIMAL), (f(l2, 18, 25), _DECIMAL),
+        (f(l2, 27, 33), r"'^[0-9]+$'"),
+        (f(l2, 35, 42), _DECIMAL), (f(l2, 44, 51), _DECIMAL), (f(l2, 53, 63), _DECIMAL),
+    ]
+    return " AND ".join(f"coalesce(regexp_matches({e}, {p}), false)" for e, p in checks)
+
+
+_CLASS = r"""CASE
+  WHEN contains(upper({n}), 'DEB') THEN 'DEBRIS'
+  WHEN contains(upper({n}), 'R/B') OR contains(upper({n}), 'ROCKET') THEN 'ROCKET_BODY'
+  WHEN contains(upper({n}), 'SAT') OR contains(upper({n}), 'COM') OR contains(upper({n}), 'NOAA')
+    OR contains(upper({n}), 'ISS') OR contains(upper({n}), 'HUBBLE') THEN 'SATELLITE'
+  ELSE {fallback} END"""
+
+_SATNUM = r"""(CASE WHEN regexp_matches(substring(trim(substring(line1, 3, 5)), 1, 1), '^[0-9]$')
+       THEN CAST(substring(trim(substring(line1, 3, 5)), 1, 1) AS BIGINT)
+       ELSE ascii(substring(trim(substring(line1, 3, 5)), 1, 1)) - 55
+            - CAST(ascii(substring(trim(substring(line1, 3, 5)), 1, 1)) > 73 AS INTEGER)
+            - CAST(ascii(substring(trim(substring(line1, 3, 5)), 1, 1)) > 79 AS INTEGER) END) * 10000
+  + CAST(substring(trim(substring(line1, 3, 5)), 2, 4) AS BIGINT)"""
+
+# Feed records of a name line, line 1 and line 2.
+TLE_RECORDS_SQL = "WITH " + _NEIGHBOURS + "SELECT * FROM rec"
+
+# The decoded, classified catalog.
+CATALOG_BUILD_SQL = ("WITH " + _NEIGHBOURS + "SELECT name, " + _SATNUM + " AS satnum, "
+                     + _CLASS.format(n="name", fallback="hint") + " AS object_type, line1, line2 FROM rec WHERE "
+                     + _decodable_sql("line1", "line2"))
+
+_EPOCH = r"""(make_timestamp(CASE WHEN CAST(trim(substring(line1, 19, 2)) AS INTEGER) >= 57
+                            THEN 1900 ELSE 2000 END + CAST(trim(substring(line1, 19, 2)) AS INTEGER), 1, 1, 0, 0, 0)
+  + to_microseconds(CAST(round((CAST(trim(substring(line1, 21, 12)) AS DECIMAL(24, 12)) - 1) * 86400000000) AS BIGINT)))"""
+
+# Epoch and mean elements of each catalog record.
+CATALOG_ELEMENTS_SQL = r"""
+WITH c AS (""" + CATALOG_BUILD_SQL + r""")
+SELECT satnum, name, """ + _EPOCH + r""" AS epoch,
+  CAST((CASE WHEN substring(trim(substring(line1, 54, 8)), 1, 1) = '-' THEN '-' ELSE '' END) || '0.'
+       || (CASE WHEN substring(trim(substring(line1, 54, 8)), 1, 1) IN ('+', '-')
+                THEN substring(trim(substring(line1, 54, 8)), 2, 5)
+                ELSE substring(trim(substring(line1, 54, 8)), 1, 5) END)
+       || 'e' || right(trim(substring(line1, 54, 8)), 2) AS DOUBLE) AS bstar,
+  CAST(trim(substring(line2, 9, 8)) AS DOUBLE) AS inclination_deg,
+  CAST(trim(substring(line2, 18, 8)) AS DOUBLE) AS raan_deg,
+  CAST('0.' || trim(substring(line2, 27, 7)) AS DOUBLE) AS eccentricity,
+  CAST(trim(substring(line2, 35, 8)) AS DOUBLE) AS arg_perigee_deg,
+  CAST(trim(substring(line2, 44, 8)) AS DOUBLE) AS mean_anomaly_deg,
+  CAST(trim(substring(line2, 53, 11)) AS DOUBLE) AS mean_motion_rev_day,
+  1440.0 / CAST(trim(substring(line2, 53, 11)) AS DOUBLE) AS period_min
+FROM c
+"""
+
+# Element-set age in days at the grid start.
+ELEMENT_AGE_SQL = r"""
+WITH c AS (""" + CATALOG_BUILD_SQL + r""")
+SELECT satnum, name, """ + _EPOCH + r""" AS epoch,
+  (epoch_us(TIMESTAMP '2026-03-02 06:17:41.512093') - epoch_us(""" + _EPOCH + r""")) / 86400000000.0 AS age_days
+FROM c
+"""
+
+# Class by name and stored type per distinct (name, hint).
+OBJECT_TYPES_SQL = ("WITH " + _NEIGHBOURS + "SELECT DISTINCT name, hint, "
+                    + _CLASS.format(n="name", fallback="'UNKNOWN'") + " AS name_class, "
+                    + _CLASS.format(n="name", fallback="hint") + " AS object_type FROM rec")
+
+_ROLES = _NEIGHBOURS + r""",
+roles AS (
+  SELECT feed, hint, line_no, text,
+    (NOT starts_with(text, '1 ') AND NOT starts_with(text, '2 ')
+       AND coalesce(starts_with(n1, '1 '), false) AND coalesce(starts_with(n2, '2 '), false)) AS is_name,
+    (starts_with(text, '1 ') AND coalesce(starts_with(n1, '2 '), false)) AS is_anchor,
+    (starts_with(text, '2 ') AND coalesce(starts_with(p1, '1 '), false)) AS is_line2,
+    (p1 IS NOT NULL AND NOT starts_with(p1, '1 ') AND NOT starts_with(p1, '2 ')) AS anchor_named,
+    (p2 IS NOT NULL AND NOT starts_with(p2, '1 ') AND NOT starts_with(p2, '2 ')) AS line2_named,
+    (starts_with(text, '1 ') AND NOT coalesce(starts_with(n1, '2 '), false)) AS no_line2,
+    (NOT starts_with(text, '1 ') AND NOT starts_with(text, '2 ')
+       AND coalesce(starts_with(n1, '1 '), false) AND NOT coalesce(starts_with(n2, '2 '), false)) AS before_no_line2,
+    p1, n1, n2
+  FROM nb),
+rr AS (
+  SELECT *, CASE WHEN is_name THEN n1 WHEN is_anchor THEN text WHEN is_line2 THEN p1 END AS l1,
+            CASE WHEN is_name THEN n2 WHEN is_anchor THEN n1 WHEN is_line2 THEN text END AS l2,
+            (is_name OR (is_anchor AND anchor_named) OR (is_line2 AND line2_named)) AS in_named
+  FROM roles),
+judged AS (
+  SELECT *, in_named AND """ + _decodable_sql("l1", "l2") + r""" AS kept FROM rr),
+reasons AS (
+  SELECT *, CASE WHEN kept THEN NULL WHEN in_named THEN 'undecodable'
+                 WHEN is_anchor OR is_line2 THEN 'nameless'
+                 WHEN no_line2 OR before_no_line2 THEN 'no_line2' ELSE 'junk' END AS reason
+  FROM judged)
+"""
+
+# Quarantined feed lines with reasons.
+REJECTED_LINES_SQL = "WITH " + _ROLES + "SELECT feed, line_no, text, reason FROM reasons WHERE reason IS NOT NULL"
+
+# Per listed feed counts.
+INGEST_AUDIT_SQL = "WITH " + _ROLES + r"""
+SELECT h.feed, h.hint, coalesce(count(r.line_no), 0) AS lines_read,
+       coalesce(count(*) FILTER (WHERE r.is_anchor AND r.anchor_named AND r.kept), 0) AS records_kept,
+       coalesce(count(*) FILTER (WHERE r.is_anchor AND r.anchor_named AND NOT r.kept), 0) AS records_undecodable,
+       coalesce(count(*) FILTER (WHERE r.reason IS NOT NULL), 0) AS lines_rejected
+FROM feed_hints h LEFT JOIN reasons r ON r.feed = h.feed
+GROUP BY h.feed, h.hint
+"""
+
+# Catalog numbers with more than one kept record.
+CATALOG_DUPLICATES_SQL = r"""
+WITH c AS (""" + CATALOG_BUILD_SQL + r""")
+SELECT satnum, count(*) AS records, list_sort(list(DISTINCT name)) AS names,
+       list_sort(list(DISTINCT object_type)) AS object_types
+FROM c GROUP BY satnum HAVING count(*) >= 2
+"""

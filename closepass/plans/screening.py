@@ -91,12 +91,6 @@ def closest_events(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return severity_rank(spark, root).orderBy(*CLOSEST_ORDER).limit(k)
 
 
-def event_owners(spark: SparkSession, root: str) -> DataFrame:
-    """Published events with owners refreshed from the registry."""
-    events = read_table(spark, root, "conjunctions")
-    return enrichment.attach_owners(events, read_table(spark, root, "satcat")).select(*events.columns)
-
-
 def pair_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per pair: sessions, detection instants, least distance, first and last detection."""
     s = sessions.detection_sessions(detect(_valid(spark, root)))
