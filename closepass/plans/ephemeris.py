@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dataclasses import dataclass
+
+from pyspark.sql import functions as F
+
 from closepass.config import fresh_dir
-from closepass.operators import coverage, states
+from closepass.operators import coverage, propagation, states
+from closepass.plans.catalog import catalog_of
 from closepass.sources.tables import read_table
 
 
@@ -40,6 +45,45 @@ def state_instants(spark: SparkSession, root: str) -> DataFrame:
     return coverage.state_instants(read_table(spark, root, "states"))
 
 
+def propagate_near_earth(spark: SparkSession, root: str) -> DataFrame:
+    """States of near-Earth catalog records (period under 225 minutes) over the default grid."""
+    return propagation.propagate(catalog_of(spark, root), carry=("satnum",), orbits="near")
+
+
+def propagate_deep_space(spark: SparkSession, root: str) -> DataFrame:
+    """States of deep-space catalog records (period of 225 minutes or more) over the default grid."""
+    return propagation.propagate(catalog_of(spark, root), carry=("satnum",), orbits="deep")
+
+
+@dataclass
+class EphemerisRun:
+    ephemeris: DataFrame
+    stats: dict
+    path: str
+
+
+def run_ephemeris_job(catalog: DataFrame, path: str, **grid) -> EphemerisRun:
+    """Propagate every catalog row over the grid and replace the ephemeris table at ``path``,
+    clustered by object (sorted by satnum and time inside each file). Reports objects,
+    instants, expected and actual samples from the stored table."""
+    spark = catalog.sparkSession
+    states_out = propagation.propagate(catalog, **grid)
+    states_out.sortWithinPartitions("satnum", "timestamp").write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    size = coverage.grid_size(grid.get("days", coverage.DEFAULT_DAYS),
+                              grid.get("step_minutes", coverage.DEFAULT_STEP_MINUTES))
+    objects = catalog.select("satnum").distinct().count()
+    row = stored.agg(F.count_distinct("timestamp").alias("instants"), F.count(F.lit(1)).alias("actual")).collect()[0]
+    stats = {"objects": objects, "instants": row["instants"], "expected_samples": objects * size,
+             "actual_samples": row["actual"]}
+    return EphemerisRun(stored, stats, path)
+
+
+def ephemeris_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ephemeris job into a fresh folder and return the stored ephemeris."""
+    return run_ephemeris_job(catalog_of(spark, root), fresh_dir(spark, "ephemeris")).ephemeris
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Ephemeris rows that can be screened, in DuckDB over the stored tables.

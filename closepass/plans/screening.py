@@ -11,7 +11,7 @@ from closepass.config import fresh_dir
 from closepass.functions.times import utc_date
 from closepass.operators import enrichment, proximity, ranking, sessions, states
 from closepass.operators.reports import combined_type
-from closepass.plans.catalog import catalog_of
+from closepass.plans.catalog import CATALOG_BUILD_SQL, catalog_of
 from closepass.plans.ephemeris import VALID_STATES_SQL
 from closepass.schemas import EVENT_COLUMNS
 from closepass.sources.tables import read_table
@@ -217,3 +217,34 @@ SELECT CAST(closest_approach_time AS DATE) AS "day",
        avg(max_relative_velocity_km_s) AS mean_speed_km_s
 FROM e GROUP BY ALL
 """
+
+# Events with catalog names on both sides.
+EVENT_NAMES_SQL = r"""
+WITH e AS (""" + ENCOUNTER_EVENTS_SQL + r"""),
+c AS (""" + CATALOG_BUILD_SQL + r"""),
+n AS (SELECT DISTINCT satnum, name FROM c)
+SELECT e.sat1 AS obj1, n1.name AS obj1_name, e.sat1_object_type AS obj1_type,
+       e.sat2 AS obj2, n2.name AS obj2_name, e.sat2_object_type AS obj2_type,
+       e.closest_approach_time, e.min_distance_km, e.max_relative_velocity_km_s
+FROM e JOIN n n1 ON n1.satnum = e.sat1 JOIN n n2 ON n2.satnum = e.sat2
+"""
+
+# Named events with the dense rank of least distance over all of them.
+SEVERITY_RANK_SQL = r"""
+WITH n AS (""" + EVENT_NAMES_SQL + r""")
+SELECT *, CAST(dense_rank() OVER (ORDER BY min_distance_km) AS INTEGER) AS severity_rank FROM n
+"""
+
+# The 20 closest ranked events.
+CLOSEST_EVENTS_SQL = SEVERITY_RANK_SQL + r"""
+ORDER BY min_distance_km, obj1, obj2, closest_approach_time, obj1_name, obj2_name, obj1_type, obj2_type LIMIT 20
+"""
+
+# Ranked events with owners from the registry.
+SCREENING_JOB_SQL = r"""
+WITH r AS (""" + SEVERITY_RANK_SQL + r""")
+SELECT r.obj1, r.obj1_name, r.obj1_type, r.obj2, r.obj2_name, r.obj2_type, r.closest_approach_time,
+       r.min_distance_km, r.max_relative_velocity_km_s, r.severity_rank,
+       o1.owner AS obj1_country, o2.owner AS obj2_country
+FROM r LEFT JOIN satcat o1 ON o1.norad_cat_id = r.obj1 LEFT JOIN satcat o2 ON o2.norad_cat_id = r.obj2
+"""
