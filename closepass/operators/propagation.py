@@ -84,81 +84,86 @@ def initialise(el: DataFrame) -> DataFrame:
     """Per-record constants of the model (``sgp4init``), one row per catalog record.
 
     ``deep`` marks records whose recovered period is 225 minutes or more; they also get the
-    lunar-solar and resonance constants of :mod:`closepass.operators.deepspace`.
+    lunar-solar and resonance constants of :mod:`closepass.operators.deepspace`. Sub-terms used
+    once are written inline; a term read by several later ones is its own column.
     """
+    one = L(1.0)
     d = mean_elements(el)
-    d = _add(d, eccsq=C("ecco") * C("ecco"), cosio=F.cos(C("inclo")), sinio=F.sin(C("inclo")))
-    d = _add(d, omeosq=L(1.0) - C("eccsq"), cosio2=C("cosio") * C("cosio"),
+    d = _add(d, cosio=F.cos(C("inclo")), sinio=F.sin(C("inclo")), omeosq=one - C("ecco") * C("ecco"),
              ak=F.pow(_div(L(XKE), C("no_kozai")), L(X2O3)))
-    d = _add(d, rteosq=F.sqrt(C("omeosq")))
-    d = _add(d, d1=L(0.75 * J2) * (L(3.0) * C("cosio2") - L(1.0)) / (C("rteosq") * C("omeosq")))
-    d = _add(d, del1=C("d1") / (C("ak") * C("ak")))
-    d = _add(d, adel=C("ak") * (L(1.0) - C("del1") * C("del1")
-                                - C("del1") * (L(1.0 / 3.0) + L(134.0) * C("del1") * C("del1") / L(81.0))))
-    d = _add(d, del2=C("d1") / (C("adel") * C("adel")))
-    d = _add(d, no=C("no_kozai") / (L(1.0) + C("del2")))
-    d = _add(d, ao=F.pow(L(XKE) / C("no"), L(X2O3)), con42=L(1.0) - L(5.0) * C("cosio2"))
-    d = _add(d, po=C("ao") * C("omeosq"), con41=-C("con42") - C("cosio2") - C("cosio2"),
-             rp=C("ao") * (L(1.0) - C("ecco")), x1mth2=L(1.0) - C("cosio2"),
+    cosio2 = C("cosio") * C("cosio")
+    d = _add(d, cosio2=cosio2,
+             d1=L(0.75 * J2) * (L(3.0) * cosio2 - one) / (F.sqrt(C("omeosq")) * C("omeosq")))
+    del1 = C("d1") / (C("ak") * C("ak"))
+    adel = C("ak") * (one - del1 * del1 - del1 * (L(1.0 / 3.0) + L(134.0) * del1 * del1 / L(81.0)))
+    d = _add(d, no=C("no_kozai") / (one + C("d1") / (adel * adel)))
+    con42 = one - L(5.0) * C("cosio2")
+    d = _add(d, ao=F.pow(L(XKE) / C("no"), L(X2O3)), rteosq=F.sqrt(C("omeosq")), con42=con42,
+             con41=-con42 - C("cosio2") - C("cosio2"), x1mth2=one - C("cosio2"),
              cosio4=C("cosio2") * C("cosio2"), deep=(L(TWO_PI) / C("no")) >= L(DEEP_SPACE_PERIOD_MIN))
-    d = _add(d, posq=C("po") * C("po"), perige=(C("rp") - L(1.0)) * L(RADIUS_EARTH_KM),
-             isimp=(C("rp") < L(220.0 / RADIUS_EARTH_KM + 1.0)) | C("deep"))
+    rp = C("ao") * (one - C("ecco"))
+    perige = (rp - one) * L(RADIUS_EARTH_KM)
     ss = 78.0 / RADIUS_EARTH_KM + 1.0
     qzms2t = ((120.0 - 78.0) / RADIUS_EARTH_KM) ** 4
-    sfour_km = F.when(C("perige") < 98.0, L(20.0)).otherwise(C("perige") - L(78.0))
-    d = _add(d,
-             sfour=F.when(C("perige") < 156.0, sfour_km / L(RADIUS_EARTH_KM) + L(1.0)).otherwise(L(ss)),
-             qzms24=F.when(C("perige") < 156.0, F.pow((L(120.0) - sfour_km) / L(RADIUS_EARTH_KM), L(4.0)))
+    sfour_km = F.when(perige < 98.0, L(20.0)).otherwise(perige - L(78.0))
+    po = C("ao") * C("omeosq")
+    d = _add(d, pinvsq=one / (po * po),
+             isimp=(rp < L(220.0 / RADIUS_EARTH_KM + 1.0)) | C("deep"),
+             sfour=F.when(perige < 156.0, sfour_km / L(RADIUS_EARTH_KM) + one).otherwise(L(ss)),
+             qzms24=F.when(perige < 156.0, F.pow((L(120.0) - sfour_km) / L(RADIUS_EARTH_KM), L(4.0)))
              .otherwise(L(qzms2t)))
-    d = _add(d, pinvsq=L(1.0) / C("posq"), tsi=_div(L(1.0), C("ao") - C("sfour")))
-    d = _add(d, eta=C("ao") * C("ecco") * C("tsi"))
-    d = _add(d, etasq=C("eta") * C("eta"), eeta=C("ecco") * C("eta"))
-    d = _add(d, psisq=F.abs(L(1.0) - C("etasq")), coef=C("qzms24") * F.pow(C("tsi"), L(4.0)))
+    d = _add(d, tsi=_div(one, C("ao") - C("sfour")))
+    eta = C("ao") * C("ecco") * C("tsi")
+    d = _add(d, eta=eta, etasq=eta * eta, eeta=C("ecco") * eta, psisq=F.abs(one - eta * eta),
+             coef=C("qzms24") * F.pow(C("tsi"), L(4.0)))
     d = _add(d, coef1=_div(C("coef"), F.pow(C("psisq"), L(3.5))))
-    d = _add(d, cc2=C("coef1") * C("no") * (
-        C("ao") * (L(1.0) + L(1.5) * C("etasq") + C("eeta") * (L(4.0) + C("etasq")))
-        + L(0.375 * J2) * C("tsi") / C("psisq") * C("con41")
-        * (L(8.0) + L(3.0) * C("etasq") * (L(8.0) + C("etasq")))))
-    d = _add(d, cc1=C("bstar") * C("cc2"),
+    temp1 = L(1.5 * J2) * C("pinvsq") * C("no")
+    d = _add(d,
+             cc2=C("coef1") * C("no") * (
+                 C("ao") * (one + L(1.5) * C("etasq") + C("eeta") * (L(4.0) + C("etasq")))
+                 + L(0.375 * J2) * C("tsi") / C("psisq") * C("con41")
+                 * (L(8.0) + L(3.0) * C("etasq") * (L(8.0) + C("etasq")))),
              cc3=F.when(C("ecco") > 1.0e-4,
                         _div(L(-2.0) * C("coef") * C("tsi") * L(J3OJ2) * C("no") * C("sinio"), C("ecco")))
              .otherwise(L(0.0)),
              cc4=L(2.0) * C("no") * C("coef1") * C("ao") * C("omeosq") * (
                  C("eta") * (L(2.0) + L(0.5) * C("etasq")) + C("ecco") * (L(0.5) + L(2.0) * C("etasq"))
                  - L(J2) * C("tsi") / (C("ao") * C("psisq")) * (
-                     L(-3.0) * C("con41") * (L(1.0) - L(2.0) * C("eeta") + C("etasq") * (L(1.5) - L(0.5) * C("eeta")))
-                     + L(0.75) * C("x1mth2") * (L(2.0) * C("etasq") - C("eeta") * (L(1.0) + C("etasq")))
+                     L(-3.0) * C("con41") * (one - L(2.0) * C("eeta") + C("etasq") * (L(1.5) - L(0.5) * C("eeta")))
+                     + L(0.75) * C("x1mth2") * (L(2.0) * C("etasq") - C("eeta") * (one + C("etasq")))
                      * F.cos(L(2.0) * C("argpo")))),
              cc5=L(2.0) * C("coef1") * C("ao") * C("omeosq") * (
-                 L(1.0) + L(2.75) * (C("etasq") + C("eeta")) + C("eeta") * C("etasq")),
-             temp1=L(1.5 * J2) * C("pinvsq") * C("no"))
-    d = _add(d, temp2=L(0.5) * C("temp1") * L(J2) * C("pinvsq"),
-             temp3=L(-0.46875 * J4) * C("pinvsq") * C("pinvsq") * C("no"),
-             xhdot1=-C("temp1") * C("cosio"))
+                 one + L(2.75) * (C("etasq") + C("eeta")) + C("eeta") * C("etasq")),
+             temp1=temp1,
+             temp2=L(0.5) * temp1 * L(J2) * C("pinvsq"),
+             temp3=L(-0.46875 * J4) * C("pinvsq") * C("pinvsq") * C("no"))
+    xhdot1 = -C("temp1") * C("cosio")
+    cc1 = C("bstar") * C("cc2")
     d = _add(d,
+             cc1=cc1,
              mdot=C("no") + L(0.5) * C("temp1") * C("rteosq") * C("con41")
              + L(0.0625) * C("temp2") * C("rteosq") * (L(13.0) - L(78.0) * C("cosio2") + L(137.0) * C("cosio4")),
              argpdot=L(-0.5) * C("temp1") * C("con42")
              + L(0.0625) * C("temp2") * (L(7.0) - L(114.0) * C("cosio2") + L(395.0) * C("cosio4"))
              + C("temp3") * (L(3.0) - L(36.0) * C("cosio2") + L(49.0) * C("cosio4")),
-             nodedot=C("xhdot1") + (L(0.5) * C("temp2") * (L(4.0) - L(19.0) * C("cosio2"))
-                                    + L(2.0) * C("temp3") * (L(3.0) - L(7.0) * C("cosio2"))) * C("cosio"),
+             nodedot=xhdot1 + (L(0.5) * C("temp2") * (L(4.0) - L(19.0) * C("cosio2"))
+                               + L(2.0) * C("temp3") * (L(3.0) - L(7.0) * C("cosio2"))) * C("cosio"),
              omgcof=C("bstar") * C("cc3") * F.cos(C("argpo")),
              xmcof=F.when(C("ecco") > 1.0e-4, _div(L(-X2O3) * C("coef") * C("bstar"), C("eeta"))).otherwise(L(0.0)),
-             nodecf=L(3.5) * C("omeosq") * C("xhdot1") * C("cc1"),
-             t2cof=L(1.5) * C("cc1"),
+             nodecf=L(3.5) * C("omeosq") * xhdot1 * cc1,
+             t2cof=L(1.5) * cc1,
              xlcof=L(-0.25 * J3OJ2) * C("sinio") * (L(3.0) + L(5.0) * C("cosio"))
-             / F.when(F.abs(C("cosio") + L(1.0)) > 1.5e-12, L(1.0) + C("cosio")).otherwise(L(1.5e-12)),
+             / F.when(F.abs(C("cosio") + one) > 1.5e-12, one + C("cosio")).otherwise(L(1.5e-12)),
              aycof=L(-0.5 * J3OJ2) * C("sinio"),
-             delmo=F.pow(L(1.0) + C("eta") * F.cos(C("mo")), L(3.0)),
+             delmo=F.pow(one + C("eta") * F.cos(C("mo")), L(3.0)),
              sinmao=F.sin(C("mo")),
-             x7thm1=L(7.0) * C("cosio2") - L(1.0),
-             cc1sq=C("cc1") * C("cc1"))
-    d = _add(d, d2=L(4.0) * C("ao") * C("tsi") * C("cc1sq"))
-    d = _add(d, d3tmp=C("d2") * C("tsi") * C("cc1") / L(3.0))
-    d = _add(d, d3=(L(17.0) * C("ao") + C("sfour")) * C("d3tmp"),
-             d4=L(0.5) * C("d3tmp") * C("ao") * C("tsi") * (L(221.0) * C("ao") + L(31.0) * C("sfour")) * C("cc1"),
-             t3cof=C("d2") + L(2.0) * C("cc1sq"))
+             x7thm1=L(7.0) * C("cosio2") - one)
+    cc1sq = C("cc1") * C("cc1")
+    d2 = L(4.0) * C("ao") * C("tsi") * cc1sq
+    d = _add(d, cc1sq=cc1sq, d2=d2, d3tmp=d2 * C("tsi") * C("cc1") / L(3.0))
+    d3 = (L(17.0) * C("ao") + C("sfour")) * C("d3tmp")
+    d4 = L(0.5) * C("d3tmp") * C("ao") * C("tsi") * (L(221.0) * C("ao") + L(31.0) * C("sfour")) * C("cc1")
+    d = _add(d, d3=d3, d4=d4, t3cof=C("d2") + L(2.0) * C("cc1sq"))
     d = _add(d, t4cof=L(0.25) * (L(3.0) * C("d3") + C("cc1") * (L(12.0) * C("d2") + L(10.0) * C("cc1sq"))),
              t5cof=L(0.2) * (L(3.0) * C("d4") + L(12.0) * C("cc1") * C("d3") + L(6.0) * C("d2") * C("d2")
                              + L(15.0) * C("cc1sq") * (L(2.0) * C("d2") + C("cc1sq"))))
@@ -178,66 +183,67 @@ def propagate_samples(d: DataFrame) -> DataFrame:
     time since the element epoch in minutes. Adds x_km ... vz_km_s and ``error`` (0 when the
     sample is good; 1 eccentricity out of range, 2 mean motion not positive, 3 perturbed
     eccentricity out of range, 4 semi-latus rectum negative, 6 orbit decayed)."""
+    one = L(1.0)
     t = C("t")
-    d = _add(d, xmdf=C("mo") + C("mdot") * t, argpdf=C("argpo") + C("argpdot") * t,
-             nodedf=C("nodeo") + C("nodedot") * t, t2=t * t)
-    d = _add(d, nodem=C("nodedf") + C("nodecf") * C("t2"), delomg=C("omgcof") * t,
-             delm=C("xmcof") * (F.pow(L(1.0) + C("eta") * F.cos(C("xmdf")), L(3.0)) - C("delmo")),
-             t3=C("t2") * t)
-    d = _add(d, mm=F.when(C("isimp"), C("xmdf")).otherwise(C("xmdf") + C("delomg") + C("delm")),
-             argpm=F.when(C("isimp"), C("argpdf")).otherwise(C("argpdf") - C("delomg") - C("delm")),
-             t4=C("t3") * t)
-    d = _add(d,
-             tempa=L(1.0) - C("cc1") * t - F.when(C("isimp"), L(0.0)).otherwise(
-                 C("d2") * C("t2") + C("d3") * C("t3") + C("d4") * C("t4")),
+    t2 = t * t
+    xmdf = C("mo") + C("mdot") * t
+    delomg = C("omgcof") * t
+    delm = C("xmcof") * (F.pow(one + C("eta") * F.cos(xmdf), L(3.0)) - C("delmo"))
+    d = _add(d, xmdf=xmdf, argpdf=C("argpo") + C("argpdot") * t, nodem=C("nodeo") + C("nodedot") * t
+             + C("nodecf") * t2, dcorr=F.when(C("isimp"), L(0.0)).otherwise(delomg + delm))
+    mm = C("xmdf") + C("dcorr")
+    t3 = t2 * t
+    t4 = t3 * t
+    d = _add(d, mm=mm, argpm=C("argpdf") - C("dcorr"),
+             tempa=one - C("cc1") * t - F.when(C("isimp"), L(0.0)).otherwise(
+                 C("d2") * t2 + C("d3") * t3 + C("d4") * t4),
              tempe=C("bstar") * C("cc4") * t + F.when(C("isimp"), L(0.0)).otherwise(
-                 C("bstar") * C("cc5") * (F.sin(C("mm")) - C("sinmao"))),
-             templ=C("t2cof") * C("t2") + F.when(C("isimp"), L(0.0)).otherwise(
-                 C("t3cof") * C("t3") + C("t4") * (C("t4cof") + t * C("t5cof"))),
+                 C("bstar") * C("cc5") * (F.sin(mm) - C("sinmao"))),
+             templ=C("t2cof") * t2 + F.when(C("isimp"), L(0.0)).otherwise(
+                 C("t3cof") * t3 + t4 * (C("t4cof") + t * C("t5cof"))),
              nm=C("no"), em=C("ecco"), inclm=C("inclo"))
     d = deepspace.secular(d)
-    d = _add(d, err2=C("nm") <= 0.0,
-             am=F.pow(_div(L(XKE), C("nm")), L(X2O3)) * C("tempa") * C("tempa"))
-    d = _add(d, nm=_div(L(XKE), F.pow(C("am"), L(1.5))), em=C("em") - C("tempe"))
-    d = _add(d, err1=(C("em") >= 1.0) | (C("em") < -0.001),
+    am = F.pow(_div(L(XKE), C("nm")), L(X2O3)) * C("tempa") * C("tempa")
+    d = _add(d, err2=C("nm") <= 0.0, am=am, em=C("em") - C("tempe"), mm=C("mm") + C("no") * C("templ"))
+    d = _add(d, nm=_div(L(XKE), F.pow(C("am"), L(1.5))), err1=(C("em") >= 1.0) | (C("em") < -0.001),
              em=F.when(C("em") < 1.0e-6, L(1.0e-6)).otherwise(C("em")),
-             mm=C("mm") + C("no") * C("templ"))
-    d = _add(d, xlm=C("mm") + C("argpm") + C("nodem"))
-    d = _add(d, nodem=_fmod(C("nodem"), TWO_PI), argpm=_fmod(C("argpm"), TWO_PI), xlm=_fmod(C("xlm"), TWO_PI))
-    d = _add(d, mm=_fmod(C("xlm") - C("argpm") - C("nodem"), TWO_PI),
+             nodem=_fmod(C("nodem"), TWO_PI), argpm=_fmod(C("argpm"), TWO_PI),
+             xlm=_fmod(C("mm") + C("argpm") + C("nodem"), TWO_PI))
+    d = _add(d, mp=_fmod(C("xlm") - C("argpm") - C("nodem"), TWO_PI),
              ep=C("em"), xincp=C("inclm"), argpp=C("argpm"), nodep=C("nodem"))
-    d = _add(d, mp=C("mm"))
     d = deepspace.periodics(d)
-    d = _add(d, axnl=C("ep") * F.cos(C("argpp")), tmp=_div(L(1.0), C("am") * (L(1.0) - C("ep") * C("ep"))))
-    d = _add(d, aynl=C("ep") * F.sin(C("argpp")) + C("tmp") * C("aycof"),
-             xl=C("mp") + C("argpp") + C("nodep") + C("tmp") * C("xlcof") * C("axnl"))
-    d = _add(d, u=_fmod(C("xl") - C("nodep"), TWO_PI))
+    axnl = C("ep") * F.cos(C("argpp"))
+    tmp = _div(one, C("am") * (one - C("ep") * C("ep")))
+    d = _add(d, axnl=axnl, aynl=C("ep") * F.sin(C("argpp")) + tmp * C("aycof"),
+             u=_fmod(C("mp") + C("argpp") + C("nodep") + tmp * C("xlcof") * axnl - C("nodep"), TWO_PI))
     d = _add(d, eo1=C("u"), tem5=L(9999.9))
     for _ in range(10):
-        d = _add(d, active=F.abs(C("tem5")) >= 1.0e-12)
-        d = _add(d, step=(C("u") - C("aynl") * F.cos(C("eo1")) + C("axnl") * F.sin(C("eo1")) - C("eo1"))
-                 / (L(1.0) - F.cos(C("eo1")) * C("axnl") - F.sin(C("eo1")) * C("aynl")))
-        d = _add(d, step=F.when(F.abs(C("step")) >= 0.95, F.when(C("step") > 0, L(0.95)).otherwise(L(-0.95)))
-                 .otherwise(C("step")))
-        d = _add(d, eo1=F.when(C("active"), C("eo1") + C("step")).otherwise(C("eo1")),
-                 tem5=F.when(C("active"), C("step")).otherwise(C("tem5")))
+        sin_e, cos_e = F.sin(C("eo1")), F.cos(C("eo1"))
+        raw = ((C("u") - C("aynl") * cos_e + C("axnl") * sin_e - C("eo1"))
+               / (one - cos_e * C("axnl") - sin_e * C("aynl")))
+        d = _add(d, active=F.abs(C("tem5")) >= 1.0e-12, raw=raw)
+        step = F.greatest(F.least(C("raw"), L(0.95)), L(-0.95))
+        d = _add(d, eo1=F.when(C("active"), C("eo1") + step).otherwise(C("eo1")),
+                 tem5=F.when(C("active"), step).otherwise(C("tem5")))
     d = _add(d, sineo1=F.sin(C("eo1")), coseo1=F.cos(C("eo1")))
-    d = _add(d, ecose=C("axnl") * C("coseo1") + C("aynl") * C("sineo1"),
-             esine=C("axnl") * C("sineo1") - C("aynl") * C("coseo1"),
-             el2=C("axnl") * C("axnl") + C("aynl") * C("aynl"))
-    d = _add(d, pl=C("am") * (L(1.0) - C("el2")), rl=C("am") * (L(1.0) - C("ecose")))
+    ecose = C("axnl") * C("coseo1") + C("aynl") * C("sineo1")
+    el2 = C("axnl") * C("axnl") + C("aynl") * C("aynl")
+    d = _add(d, esine=C("axnl") * C("sineo1") - C("aynl") * C("coseo1"), el2=el2,
+             pl=C("am") * (one - el2), rl=C("am") * (one - ecose))
+    betal = F.sqrt(one - C("el2"))
     d = _add(d, err4=C("pl") < 0.0, rdotl=_div(F.sqrt(C("am")) * C("esine"), C("rl")),
-             rvdotl=_div(F.sqrt(C("pl")), C("rl")), betal=F.sqrt(L(1.0) - C("el2")))
-    d = _add(d, tmp=C("esine") / (L(1.0) + C("betal")))
-    d = _add(d, sinu=_div(C("am"), C("rl")) * (C("sineo1") - C("aynl") - C("axnl") * C("tmp")),
-             cosu=_div(C("am"), C("rl")) * (C("coseo1") - C("axnl") + C("aynl") * C("tmp")))
+             rvdotl=_div(F.sqrt(C("pl")), C("rl")), betal=betal, tmp=C("esine") / (one + betal),
+             amr=_div(C("am"), C("rl")))
+    sinu = C("amr") * (C("sineo1") - C("aynl") - C("axnl") * C("tmp"))
+    cosu = C("amr") * (C("coseo1") - C("axnl") + C("aynl") * C("tmp"))
+    d = _add(d, sinu=sinu, cosu=cosu)
+    invpl = _div(one, C("pl"))
     d = _add(d, su=F.atan2(C("sinu"), C("cosu")), sin2u=(C("cosu") + C("cosu")) * C("sinu"),
-             cos2u=L(1.0) - L(2.0) * C("sinu") * C("sinu"), tmp=_div(L(1.0), C("pl")))
-    d = _add(d, tp1=L(0.5 * J2) * C("tmp"))
-    d = _add(d, tp2=C("tp1") * C("tmp"))
+             cos2u=one - L(2.0) * C("sinu") * C("sinu"), tp1=L(0.5 * J2) * invpl,
+             tp2=L(0.5 * J2) * invpl * invpl)
     d = deepspace.short_period_terms(d)
     d = _add(d,
-             mrt=C("rl") * (L(1.0) - L(1.5) * C("tp2") * C("betal") * C("con41"))
+             mrt=C("rl") * (one - L(1.5) * C("tp2") * C("betal") * C("con41"))
              + L(0.5) * C("tp1") * C("x1mth2") * C("cos2u"),
              su=C("su") - L(0.25) * C("tp2") * C("x7thm1") * C("sin2u"),
              xnode=C("nodep") + L(1.5) * C("tp2") * C("cosip") * C("sin2u"),
@@ -246,19 +252,19 @@ def propagate_samples(d: DataFrame) -> DataFrame:
              rvdot=C("rvdotl") + C("nm") * C("tp1") * (C("x1mth2") * C("cos2u") + L(1.5) * C("con41")) / L(XKE))
     d = _add(d, sinsu=F.sin(C("su")), cossu=F.cos(C("su")), snod=F.sin(C("xnode")), cnod=F.cos(C("xnode")),
              sini=F.sin(C("xinc")), cosi=F.cos(C("xinc")))
-    d = _add(d, xmx=-C("snod") * C("cosi"), xmy=C("cnod") * C("cosi"))
-    d = _add(d, ux=C("xmx") * C("sinsu") + C("cnod") * C("cossu"), uy=C("xmy") * C("sinsu") + C("snod") * C("cossu"),
-             uz=C("sini") * C("sinsu"), vx=C("xmx") * C("cossu") - C("cnod") * C("sinsu"),
-             vy=C("xmy") * C("cossu") - C("snod") * C("sinsu"), vz=C("sini") * C("cossu"))
-    d = _add(d,
-             x_km=C("mrt") * C("ux") * L(RADIUS_EARTH_KM), y_km=C("mrt") * C("uy") * L(RADIUS_EARTH_KM),
-             z_km=C("mrt") * C("uz") * L(RADIUS_EARTH_KM),
-             vx_km_s=(C("mvt") * C("ux") + C("rvdot") * C("vx")) * L(VKMPERSEC),
-             vy_km_s=(C("mvt") * C("uy") + C("rvdot") * C("vy")) * L(VKMPERSEC),
-             vz_km_s=(C("mvt") * C("uz") + C("rvdot") * C("vz")) * L(VKMPERSEC),
-             error=F.when(C("err1"), L(1)).when(C("err2"), L(2)).when(C("err3"), L(3)).when(C("err4"), L(4))
-             .when(C("mrt") < 1.0, L(6)).otherwise(L(0)))
-    return d
+    xmx = -C("snod") * C("cosi")
+    xmy = C("cnod") * C("cosi")
+    d = _add(d, ux=xmx * C("sinsu") + C("cnod") * C("cossu"), uy=xmy * C("sinsu") + C("snod") * C("cossu"),
+             uz=C("sini") * C("sinsu"), vx=xmx * C("cossu") - C("cnod") * C("sinsu"),
+             vy=xmy * C("cossu") - C("snod") * C("sinsu"), vz=C("sini") * C("cossu"))
+    return _add(d,
+                x_km=C("mrt") * C("ux") * L(RADIUS_EARTH_KM), y_km=C("mrt") * C("uy") * L(RADIUS_EARTH_KM),
+                z_km=C("mrt") * C("uz") * L(RADIUS_EARTH_KM),
+                vx_km_s=(C("mvt") * C("ux") + C("rvdot") * C("vx")) * L(VKMPERSEC),
+                vy_km_s=(C("mvt") * C("uy") + C("rvdot") * C("vy")) * L(VKMPERSEC),
+                vz_km_s=(C("mvt") * C("uz") + C("rvdot") * C("vz")) * L(VKMPERSEC),
+                error=F.when(C("err1"), L(1)).when(C("err2"), L(2)).when(C("err3"), L(3)).when(C("err4"), L(4))
+                .when(C("mrt") < 1.0, L(6)).otherwise(L(0)))
 
 
 def _good(d: DataFrame, min_radius_km: float) -> Column:
