@@ -15,7 +15,7 @@ from closepass.operators import reports as R
 from closepass.operators.states import valid_states
 from closepass.plans.catalog import catalog_of
 from closepass.plans.reports import REPORT_VIEW_SQL
-from closepass.plans.screening import screen
+from closepass.plans.screening import SCREENING_JOB_SQL, screen
 from closepass.schemas import CONJUNCTIONS
 from closepass.sources import snapshots
 from closepass.sources.tables import read_table
@@ -219,3 +219,13 @@ FROM (SELECT *, least(obj1, obj2) AS id_a, greatest(obj1, obj2) AS id_b FROM l)
 ANTI JOIN prev ON prev.id_a = q.id_a AND prev.id_b = q.id_b
 GROUP BY 1, 2
 """
+
+# The store after publishing 02-03-2026: other runs unchanged plus the fresh screening result.
+PUBLISH_SNAPSHOT_SQL = """
+SELECT * FROM conjunctions WHERE run_label <> '02-03-2026'
+UNION ALL
+SELECT '02-03-2026' AS run_label, obj1, obj1_name, obj1_type, obj2, obj2_name, obj2_type,
+       strftime(closest_approach_time, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS closest_approach_time,
+       min_distance_km, max_relative_velocity_km_s, severity_rank, obj1_country, obj2_country
+FROM (""" + SCREENING_JOB_SQL + """)
+"""
