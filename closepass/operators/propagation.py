@@ -22,6 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closepass.config import shared_dir
 from closepass.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
 from closepass.operators import deepspace
 from closepass.operators.coverage import DEFAULT_DAYS, DEFAULT_GRID_START, DEFAULT_STEP_MINUTES, grid_size
@@ -50,8 +51,7 @@ L = F.lit
 
 def _add(df: DataFrame, **cols: Column) -> DataFrame:
     """One projection step: keep every column and add (or replace) the given ones."""
-    keep = [c for c in df.columns if c not in cols]
-    return df.select(*keep, *[e.alias(n) for n, e in cols.items()])
+    return df.withColumns(cols)
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -89,7 +89,8 @@ def initialise(el: DataFrame) -> DataFrame:
     """
     one = L(1.0)
     d = mean_elements(el)
-    d = _add(d, cosio=F.cos(C("inclo")), sinio=F.sin(C("inclo")), omeosq=one - C("ecco") * C("ecco"),
+    d = _add(d, cosio=F.cos(C("inclo")), sinio=F.sin(C("inclo")), eccsq=C("ecco") * C("ecco"),
+             omeosq=one - C("ecco") * C("ecco"),
              ak=F.pow(_div(L(XKE), C("no_kozai")), L(X2O3)))
     cosio2 = C("cosio") * C("cosio")
     d = _add(d, cosio2=cosio2,
@@ -178,9 +179,10 @@ INIT_COLUMNS = [
 ]
 
 
-def propagate_samples(d: DataFrame) -> DataFrame:
+def propagate_samples(d: DataFrame, deep: bool) -> DataFrame:
     """The per-sample model (``sgp4``) on rows carrying the per-record constants and ``t``, the
-    time since the element epoch in minutes. Adds x_km ... vz_km_s and ``error`` (0 when the
+    time since the element epoch in minutes. ``deep`` says whether the rows are deep-space
+    records (all of them) or near-Earth ones. Adds x_km ... vz_km_s and ``error`` (0 when the
     sample is good; 1 eccentricity out of range, 2 mean motion not positive, 3 perturbed
     eccentricity out of range, 4 semi-latus rectum negative, 6 orbit decayed)."""
     one = L(1.0)
@@ -202,7 +204,8 @@ def propagate_samples(d: DataFrame) -> DataFrame:
              templ=C("t2cof") * t2 + F.when(C("isimp"), L(0.0)).otherwise(
                  C("t3cof") * t3 + t4 * (C("t4cof") + t * C("t5cof"))),
              nm=C("no"), em=C("ecco"), inclm=C("inclo"))
-    d = deepspace.secular(d)
+    if deep:
+        d = deepspace.secular(d)
     am = F.pow(_div(L(XKE), C("nm")), L(X2O3)) * C("tempa") * C("tempa")
     d = _add(d, err2=C("nm") <= 0.0, am=am, em=C("em") - C("tempe"), mm=C("mm") + C("no") * C("templ"))
     d = _add(d, nm=_div(L(XKE), F.pow(C("am"), L(1.5))), err1=(C("em") >= 1.0) | (C("em") < -0.001),
@@ -211,7 +214,10 @@ def propagate_samples(d: DataFrame) -> DataFrame:
              xlm=_fmod(C("mm") + C("argpm") + C("nodem"), TWO_PI))
     d = _add(d, mp=_fmod(C("xlm") - C("argpm") - C("nodem"), TWO_PI),
              ep=C("em"), xincp=C("inclm"), argpp=C("argpm"), nodep=C("nodem"))
-    d = deepspace.periodics(d)
+    if deep:
+        d = deepspace.periodics(d)
+    else:
+        d = _add(d, sinip=C("sinio"), cosip=C("cosio"), err3=L(False))
     axnl = C("ep") * F.cos(C("argpp"))
     tmp = _div(one, C("am") * (one - C("ep") * C("ep")))
     d = _add(d, axnl=axnl, aynl=C("ep") * F.sin(C("argpp")) + tmp * C("aycof"),
@@ -241,7 +247,8 @@ def propagate_samples(d: DataFrame) -> DataFrame:
     d = _add(d, su=F.atan2(C("sinu"), C("cosu")), sin2u=(C("cosu") + C("cosu")) * C("sinu"),
              cos2u=one - L(2.0) * C("sinu") * C("sinu"), tp1=L(0.5 * J2) * invpl,
              tp2=L(0.5 * J2) * invpl * invpl)
-    d = deepspace.short_period_terms(d)
+    if deep:
+        d = deepspace.short_period_terms(d)
     d = _add(d,
              mrt=C("rl") * (one - L(1.5) * C("tp2") * C("betal") * C("con41"))
              + L(0.5) * C("tp1") * C("x1mth2") * C("cos2u"),
@@ -303,13 +310,20 @@ def propagate(catalog: DataFrame, start: dt.datetime = DEFAULT_GRID_START, days:
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if orbits not in ("all", "near", "deep"):
         raise ValueError("orbits must be 'all', 'near' or 'deep'")
-    spread = init.repartition(n, "satnum") if "satnum" in carry else init.repartition(n, *carry)
-    grid = spread.select("*", F.explode(F.sequence(L(0), L(size - 1))).alias("k"))
-    grid = _add(grid, ts_us=L(start_us) + C("k").cast("long") * L(step_us))
-    grid = _add(grid, t=(C("ts_us") - C("epoch_us")).cast("double") / L(float(MICROS_PER_MINUTE)))
-    out = propagate_samples(grid)
-    wanted = L(True) if orbits == "all" else (C("deep") if orbits == "deep" else ~C("deep"))
-    out = _add(out, keep=_good(out, min_radius_km) & wanted)
-    state = F.struct(*[C(c) for c in carry], F.timestamp_micros(C("ts_us")).alias("timestamp"),
-                     *[C(c) for c in STATE_COLUMNS])
-    return out.select(F.inline(F.when(C("keep"), F.array(state))))
+    shared_dir(spark)
+    # One row per record: cut the lineage here, so the split by orbit class below is a plain
+    # filter on stored rows and the records are initialised once.
+    init = init.checkpoint()
+    parts = []
+    for deep in ((False,) if orbits == "near" else (True,) if orbits == "deep" else (False, True)):
+        part = init.filter(C("deep") if deep else ~C("deep"))
+        spread = part.repartition(n, "satnum") if "satnum" in carry else part.repartition(n, *carry)
+        grid = spread.select("*", F.explode(F.sequence(L(0), L(size - 1))).alias("k"))
+        grid = _add(grid, ts_us=L(start_us) + C("k").cast("long") * L(step_us))
+        grid = _add(grid, t=(C("ts_us") - C("epoch_us")).cast("double") / L(float(MICROS_PER_MINUTE)))
+        out = propagate_samples(grid, deep)
+        out = _add(out, keep=_good(out, min_radius_km))
+        state = F.struct(*[C(c) for c in carry], F.timestamp_micros(C("ts_us")).alias("timestamp"),
+                         *[C(c) for c in STATE_COLUMNS])
+        parts.append(out.select(F.inline(F.when(C("keep"), F.array(state)))))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

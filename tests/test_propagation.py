@@ -66,3 +66,37 @@ def test_decayed_or_bad_samples_drop(spark):
     rows = propagation.propagate(cat, start=_epoch(spark, cat), days=1.0, step_minutes=60).collect()
     for r in rows:
         assert math.sqrt(r.x_km ** 2 + r.y_km ** 2 + r.z_km ** 2) >= 6371.0
+
+
+# Verification element set 11801 of Vallado et al. (2006): a 12-hour, high-eccentricity orbit
+# that takes the lunar-solar terms. Its published state at the epoch:
+DS1 = "1 11801U          80230.29629788  .01431103  00000-0  14311-1      13"
+DS2 = "2 11801  46.7916 230.4354 7318036  47.4722  10.4117  2.28537848    13"
+DS_EXPECTED = ((7473.37066650, 428.95261765, 5828.74786377), (5.10715413, 6.44468284, -0.18613096))
+
+
+def test_deep_space_published_vector(spark):
+    cat = spark.createDataFrame([("TDRS DEB", 11801, "DEBRIS", DS1, DS2)], CATALOG)
+    rows = propagation.propagate(cat, start=_epoch(spark, cat), days=0.0, step_minutes=10,
+                                 orbits="deep").collect()
+    assert len(rows) == 1
+    row = rows[0]
+    got = (row.x_km, row.y_km, row.z_km, row.vx_km_s, row.vy_km_s, row.vz_km_s)
+    for a, b in zip(got, DS_EXPECTED[0] + DS_EXPECTED[1]):
+        assert abs(a - b) <= 2e-5 * max(1.0, abs(b))
+    assert propagation.propagate(cat, start=_epoch(spark, cat), days=0.0, orbits="near").count() == 0
+
+
+def test_geosynchronous_orbit_stays_on_station(spark):
+    # A made-up geosynchronous element set (one revolution per sidereal day, 24-hour resonance).
+    l1 = "1 90001U 26001A   26060.50000000  .00000000  00000-0  00000-0 0  9990"
+    l2 = "2 90001   0.0500  90.0000 0002000  10.0000 200.0000  1.00270000    10"
+    cat = spark.createDataFrame([("GEO TEST", 90001, "SATELLITE", l1, l2)], CATALOG)
+    rows = propagation.propagate(cat, start=_epoch(spark, cat), days=7.0, step_minutes=60,
+                                 orbits="deep").collect()
+    assert len(rows) == 7 * 24 + 1
+    for r in rows:
+        radius = math.sqrt(r.x_km ** 2 + r.y_km ** 2 + r.z_km ** 2)
+        speed = math.sqrt(r.vx_km_s ** 2 + r.vy_km_s ** 2 + r.vz_km_s ** 2)
+        assert abs(radius - 42164.0) < 60.0
+        assert abs(speed - 3.0747) < 0.01
