@@ -5,6 +5,9 @@ distinct values are cut into value ranges at approximate quantiles, each range i
 own task, and each range's offset (the number of distinct values in the ranges before it) is
 added. The offsets table has one row per range, so it is broadcast with a known size bound. The
 result equals ``dense_rank()`` whatever the cut points are; the quantiles only balance the work.
+
+The input is read three times (cut points, ranks, the final join), so it is first checkpointed
+to the shared folder: whatever produced it runs once, and a lost executor does not re-run it.
 """
 
 from __future__ import annotations
@@ -12,12 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closepass.config import shared_dir
+
 
 def dense_rank_by(df: DataFrame, value: str, out: str, ranges: int | None = None,
                   rel_error: float = 0.01) -> DataFrame:
     """Add ``out``: dense rank of ``value`` ascending over all rows (1 for the least, ties share
     a rank, no gaps). Nulls get a null rank."""
     spark = df.sparkSession
+    shared_dir(spark)
+    df = df.checkpoint()
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     values = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
     cuts: list[float] = []

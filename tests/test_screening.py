@@ -16,7 +16,7 @@ R = 7000.0
 
 def eph(spark, rows):
     """rows: (satnum, type, minute, x, y, z, vx, vy, vz) around a point 7,000 km out."""
-    data = [(s, f"OBJ {s}", t, T0 + dt.timedelta(minutes=m), R + x, y, z, vx, vy, vz)
+    data = [(s, f"OBJ {s}", t, T0 + dt.timedelta(minutes=m), R + x, *map(float, (y, z, vx, vy, vz)))
             for s, t, m, x, y, z, vx, vy, vz in rows]
     return spark.createDataFrame(data, EPHEMERIS)
 
@@ -39,7 +39,7 @@ def test_pair_across_cell_edge_found_once(spark):
 
 def test_debris_rules(spark):
     df = eph(spark, [(1, "DEBRIS", 0, 0, 0, 0, 1, 0, 0), (2, "DEBRIS", 0, 1, 0, 0, 0, 0, 0),
-                     (3, "ROCKET_BODY", 0, 0, 1, 0, 0, 0, 0)])
+                     (3, "ROCKET_BODY", 0, 0, 1, 0, 0, 0, 1)])
     pairs = sorted((r.sat1, r.sat2) for r in proximity.detections(df).collect())
     assert pairs == [(1, 3), (2, 3)]
 
