@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from closepass.operators import proximity
 from closepass.operators.sessions import SESSION_GAP_MINUTES, detection_sessions, encounter_events
@@ -68,21 +69,36 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("sat1", "sat2"), F.lit(buckets)).cast("int")
 
 
+def _stored_schemas(spark: SparkSession) -> tuple[T.StructType, T.StructType]:
+    """Schemas of the stored detections (with bucket and batch) and events (with bucket),
+    derived from the same functions over an empty input; nothing is run."""
+    none = detection_stream(spark.createDataFrame([], STATES)).select(*DETECTION_COLUMNS)
+    events = encounter_events(detection_sessions(none)).select(*EVENT_COLUMNS)
+    det = T.StructType(none.schema.fields + [T.StructField("bucket", T.IntegerType()),
+                                             T.StructField("batch", T.LongType())])
+    ev = T.StructType(events.schema.fields + [T.StructField("bucket", T.IntegerType())])
+    return det, ev
+
+
 def run_event_stream(spark: SparkSession, source: str, out: str, checkpoint: str, buckets: int = 64,
                      gap_minutes: float = SESSION_GAP_MINUTES, files_per_batch: int = 1, **kw) -> None:
     """Keep the encounter events table at ``out``/events current as rows land; stored
-    detections go to ``out``/detections."""
+    detections go to ``out``/detections. Both tables exist (possibly empty) once this returns."""
     det_path, ev_path = f"{out}/detections", f"{out}/events"
+    det_schema, ev_schema = _stored_schemas(spark)
+    for path, schema, parts in ((det_path, det_schema, ("bucket", "batch")), (ev_path, ev_schema, ("bucket",))):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts).parquet(path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("bucket", _bucket(buckets)).withColumn("batch", F.lit(batch_id))
+        fresh = batch.withColumn("bucket", _bucket(buckets)).withColumn("batch", F.lit(batch_id).cast("long"))
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(det_path))
-        touched = [r["bucket"] for r in spark.read.parquet(det_path)
-                   .filter(F.col("batch") == batch_id).select("bucket").distinct().collect()]
+        stored_all = spark.read.schema(det_schema).parquet(det_path)
+        touched = [r["bucket"] for r in stored_all.filter(F.col("batch") == batch_id)
+                   .select("bucket").distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(det_path).filter(F.col("bucket").isin(touched))
+        stored = stored_all.filter(F.col("bucket").isin(touched))
         events = encounter_events(detection_sessions(stored.select(*DETECTION_COLUMNS), gap_minutes))
         (events.withColumn("bucket", _bucket(buckets)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(ev_path))
@@ -95,4 +111,4 @@ def run_event_stream(spark: SparkSession, source: str, out: str, checkpoint: str
 
 def events_table(spark: SparkSession, out: str) -> DataFrame:
     """The current encounter events kept by :func:`run_event_stream`."""
-    return spark.read.parquet(f"{out}/events").select(*EVENT_COLUMNS)
+    return spark.read.schema(_stored_schemas(spark)[1]).parquet(f"{out}/events").select(*EVENT_COLUMNS)
