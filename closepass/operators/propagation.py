@@ -282,6 +282,10 @@ def _good(d: DataFrame, min_radius_km: float) -> Column:
     return ok & F.coalesce(radius >= L(min_radius_km), L(False))
 
 
+# Samples one task produces at most by default: about 1,000,000 output rows of 80 bytes.
+SAMPLES_PER_TASK = 1_000_000
+
+
 def propagate(catalog: DataFrame, start: dt.datetime = DEFAULT_GRID_START, days: float = DEFAULT_DAYS,
               step_minutes: float = DEFAULT_STEP_MINUTES, partitions: int | None = None,
               carry: tuple[str, ...] = ("satnum", "name", "object_type"),
@@ -294,30 +298,34 @@ def propagate(catalog: DataFrame, start: dt.datetime = DEFAULT_GRID_START, days:
     Output: the ``carry`` columns, ``timestamp`` and the six state columns. ``orbits`` keeps
     ``"all"`` records, only ``"near"`` (period under 225 minutes) or only ``"deep"`` ones.
 
-    Records are hash-partitioned by ``satnum`` before the expansion, so all samples of one object
-    are produced by one task, in record order: the output is clustered by object with no
-    shuffle of the expanded rows.
-
-    The catalog is small and the expansion multiplies it by the grid size, so the records are
-    spread over ``partitions`` tasks (by default the session's shuffle partitions) before they
-    are expanded.
+    The catalog is small and the expansion multiplies it by the grid size, so the stored record
+    rows are dealt round-robin over ``partitions`` tasks before they are expanded: every sample
+    of one record comes from one task, in time order, and the expanded rows are never shuffled.
+    Round-robin (not a hash of ``satnum``) keeps the tasks even when one object has many repeated
+    records. By default there are at least the session's shuffle partitions, and more when the
+    catalog times the grid exceeds ``SAMPLES_PER_TASK`` samples per task.
     """
     size = grid_size(days, step_minutes)
     step_us = int(round(step_minutes * MICROS_PER_MINUTE))
     start_us = epoch_micros(start)
     init = initialise(elements(catalog)).select(*carry, "epoch_us", *INIT_COLUMNS, *deepspace.INIT_COLUMNS)
     spark = catalog.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if orbits not in ("all", "near", "deep"):
         raise ValueError("orbits must be 'all', 'near' or 'deep'")
     shared_dir(spark)
     # One row per record: cut the lineage here, so the split by orbit class below is a plain
     # filter on stored rows and the records are initialised once.
     init = init.checkpoint()
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          -(-init.count() * size // SAMPLES_PER_TASK))
     parts = []
-    for deep in ((False,) if orbits == "near" else (True,) if orbits == "deep" else (False, True)):
-        part = init.filter(C("deep") if deep else ~C("deep"))
-        spread = part.repartition(n, "satnum") if "satnum" in carry else part.repartition(n, *carry)
+    classes = (False,) if orbits == "near" else (True,) if orbits == "deep" else (False, True)
+    # A class with no records needs no plan. With none at all, the (cheaper) near-Earth plan over
+    # no rows gives the result its schema; both plans have the same output columns.
+    chains = [(deep, init.filter(C("deep") == deep)) for deep in classes
+              if not init.filter(C("deep") == deep).isEmpty()] or [(False, init.filter(L(False)))]
+    for deep, part in chains:
+        spread = part.repartition(n)
         grid = spread.select("*", F.explode(F.sequence(L(0), L(size - 1))).alias("k"))
         grid = _add(grid, ts_us=L(start_us) + C("k").cast("long") * L(step_us))
         grid = _add(grid, t=(C("ts_us") - C("epoch_us")).cast("double") / L(float(MICROS_PER_MINUTE)))
