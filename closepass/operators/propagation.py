@@ -316,14 +316,17 @@ def propagate(catalog: DataFrame, start: dt.datetime = DEFAULT_GRID_START, days:
     # One row per record: cut the lineage here, so the split by orbit class below is a plain
     # filter on stored rows and the records are initialised once.
     init = init.checkpoint()
+    classes = (False,) if orbits == "near" else (True,) if orbits == "deep" else (False, True)
+    # Records per orbit class: one small job over the stored rows, at most two result rows.
+    counts = {r["deep"]: r["count"] for r in init.groupBy("deep").count().collect()}
+    records = sum(counts.get(deep, 0) for deep in classes)
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          -(-init.count() * size // SAMPLES_PER_TASK))
+                          -(-records * size // SAMPLES_PER_TASK))
     parts = []
-    classes = (False,) if orbits == "near" else (True,) if orbits == "deep" else (False, True)
     # A class with no records needs no plan. With none at all, the (cheaper) near-Earth plan over
     # no rows gives the result its schema; both plans have the same output columns.
     chains = [(deep, init.filter(C("deep") == deep)) for deep in classes
-              if not init.filter(C("deep") == deep).isEmpty()] or [(False, init.filter(L(False)))]
+              if counts.get(deep, 0)] or [(False, init.filter(L(False)))]
     for deep, part in chains:
         spread = part.repartition(n)
         grid = spread.select("*", F.explode(F.sequence(L(0), L(size - 1))).alias("k"))
