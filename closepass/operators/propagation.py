@@ -80,12 +80,13 @@ def mean_elements(el: DataFrame) -> DataFrame:
     )
 
 
-def initialise(el: DataFrame) -> DataFrame:
+def initialise(el: DataFrame, deep_terms: bool = True) -> DataFrame:
     """Per-record constants of the model (``sgp4init``), one row per catalog record.
 
-    ``deep`` marks records whose recovered period is 225 minutes or more; they also get the
-    lunar-solar and resonance constants of :mod:`closepass.operators.deepspace`. Sub-terms used
-    once are written inline; a term read by several later ones is its own column.
+    ``deep`` marks records whose recovered period is 225 minutes or more; with ``deep_terms``
+    they also get the lunar-solar and resonance constants of
+    :mod:`closepass.operators.deepspace`. Sub-terms used once are written inline; a term read by
+    several later ones is its own column.
     """
     one = L(1.0)
     d = mean_elements(el)
@@ -168,7 +169,7 @@ def initialise(el: DataFrame) -> DataFrame:
     d = _add(d, t4cof=L(0.25) * (L(3.0) * C("d3") + C("cc1") * (L(12.0) * C("d2") + L(10.0) * C("cc1sq"))),
              t5cof=L(0.2) * (L(3.0) * C("d4") + L(12.0) * C("cc1") * C("d3") + L(6.0) * C("d2") * C("d2")
                              + L(15.0) * C("cc1sq") * (L(2.0) * C("d2") + C("cc1sq"))))
-    return deepspace.initialise(d)
+    return deepspace.initialise(d) if deep_terms else d
 
 
 # Per-record columns the per-sample chain reads.
@@ -308,7 +309,10 @@ def propagate(catalog: DataFrame, start: dt.datetime = DEFAULT_GRID_START, days:
     size = grid_size(days, step_minutes)
     step_us = int(round(step_minutes * MICROS_PER_MINUTE))
     start_us = epoch_micros(start)
-    init = initialise(elements(catalog)).select(*carry, "epoch_us", *INIT_COLUMNS, *deepspace.INIT_COLUMNS)
+    # Near-Earth records never read the deep-space constants, so they are not built for them.
+    deep_terms = orbits != "near"
+    init = initialise(elements(catalog), deep_terms).select(
+        *carry, "epoch_us", *INIT_COLUMNS, *(deepspace.INIT_COLUMNS if deep_terms else ()))
     spark = catalog.sparkSession
     if orbits not in ("all", "near", "deep"):
         raise ValueError("orbits must be 'all', 'near' or 'deep'")

@@ -100,3 +100,12 @@ def test_geosynchronous_orbit_stays_on_station(spark):
         speed = math.sqrt(r.vx_km_s ** 2 + r.vy_km_s ** 2 + r.vz_km_s ** 2)
         assert abs(radius - 42164.0) < 60.0
         assert abs(speed - 3.0747) < 0.01
+
+
+def test_near_earth_only_equals_all_orbits(spark):
+    cat = _catalog(spark)
+    start = _epoch(spark, cat)
+    near = propagation.propagate(cat, start=start, days=1.0, step_minutes=90, orbits="near").collect()
+    every = propagation.propagate(cat, start=start, days=1.0, step_minutes=90, orbits="all").collect()
+    assert len(near) == 17
+    assert sorted(map(tuple, near)) == sorted(map(tuple, every))
