@@ -109,3 +109,12 @@ def test_near_earth_only_equals_all_orbits(spark):
     every = propagation.propagate(cat, start=start, days=1.0, step_minutes=90, orbits="all").collect()
     assert len(near) == 17
     assert sorted(map(tuple, near)) == sorted(map(tuple, every))
+
+
+def test_task_count_follows_samples(spark, monkeypatch):
+    cat = spark.createDataFrame([("VANGUARD 1", 5, "SATELLITE", L1, L2)] * 3, CATALOG)
+    monkeypatch.setattr(propagation, "SAMPLES_PER_TASK", 10)
+    out = propagation.propagate(cat, start=_epoch(spark, cat), days=4.0, step_minutes=60, orbits="near")
+    # 3 records x 97 instants at 10 samples per task: 30 tasks, and never fewer than the shuffle partitions.
+    assert out.rdd.getNumPartitions() == max(30, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert out.count() == 291
