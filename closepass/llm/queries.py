@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.llm import mixing, packing, repeats, simhash
+from closepass.llm import language, mixing, packing, repeats, simhash
+from closepass.llm.common import fold
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +33,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents tokenized and packed into sequences of 4096 tokens."""
     return packing.pack(table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from four fifths of the labelled ones."""
+    docs, held_out = table(spark, folder, "documents"), fold(F.col("doc_id")) == 0
+    return language.learn_and_identify(docs, held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
