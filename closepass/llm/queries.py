@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.llm import language, mixing, packing, repeats, simhash
+from closepass.llm import language, mixing, neighbours, packing, repeats, simhash
 from closepass.llm.common import fold
 
 
@@ -39,3 +39,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, learned from four fifths of the labelled ones."""
     docs, held_out = table(spark, folder, "documents"), fold(F.col("doc_id")) == 0
     return language.learn_and_identify(docs, held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
