@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.llm import language, mixing, neighbours, packing, repeats, simhash
+from closepass.llm import language, licenses as license_scan, mixing, neighbours, packing, pages, repeats, simhash
 from closepass.llm.common import fold
 
 
@@ -44,3 +44,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page, with its number of characters."""
+    return pages.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences stated in each document, with the sentences that state them."""
+    return license_scan.scan(table(spark, folder, "documents"))
