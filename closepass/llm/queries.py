@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.llm import language, licenses as license_scan, mixing, neighbours, packing, pages, repeats, simhash
+from closepass.llm import language, licenses as license_scan, mixing, model, neighbours, packing, pages, quality, repeats, simhash
 from closepass.llm.common import fold
 
 
@@ -54,3 +54,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences stated in each document, with the sentences that state them."""
     return license_scan.scan(table(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition figures and quality verdict of each document."""
+    return quality.judge(table(spark, folder, "documents"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model learned from four fifths of them."""
+    held_out = fold(F.col("doc_id")) == 1
+    scores = model.score(table(spark, folder, "documents"), ~held_out).withColumn("held_out", ~F.col("train"))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

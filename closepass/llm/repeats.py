@@ -10,7 +10,6 @@ repeated passages, are their strings compared one by one. Texts that are equal a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,32 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closepass.llm.common import stage, tiles, whole_groups
+from closepass.llm.words import hashes
 
 #: Bytes that an anchor spans, bytes of a text handled at once, and starts in one stretch at most.
 ANCHOR, SEGMENT, STRETCH = 32, 1 << 20, 1024
-#: An odd base, which has an inverse modulo 2**64.
-BASE = 0x9E3779B97F4A7C15
 STRETCHES = "text_key binary, doc_id {id}, low long, high long, anchor long, content long, inner long"
 
 
-@lru_cache(maxsize=2)
-def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and BASE**-i modulo 2**64 for i below 2**``bits``."""
-    bases = BASE, pow(BASE, -1, 1 << 64)
-    up, down = (np.cumprod(np.array([1] + [b] * ((1 << bits) - 1), np.uint64)) for b in bases)
-    return up, down
-
-
-def hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Hash of each substring of ``width`` bytes, by its start."""
-    up, down = powers(max(16, len(data).bit_length()))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[:len(data)])])
-    out = (total[width:] - total[:-width]) * down[:len(data) - width + 1]
-    out ^= out >> np.uint64(31)
-    out *= np.uint64(0xBF58476D1CE4E5B9)
-    return out ^ out >> np.uint64(29)
-
-
 def stretches(text: bytes, length: int) -> Iterator[tuple[int, int, int, int, int]]:
     """Stretches of the starts of all strings of ``length`` bytes, in the order of the text.
 
@@ -170,12 +150,12 @@ def without(text: bytes, ranges: list[dict] | None, length: int) -> tuple[bytes,
     return b"".join([*kept, text[done:]]), removed, spans
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ("doc_id",), as_text: bool = False) -> DataFrame:
     """Each document's text without the bytes covered by a string of ``length`` bytes that starts elsewhere too.
 
     Other places in the same document count; strings never cross documents and are judged on the input, so all copies
     of a passage go. Returns the columns ``carry`` of ``docs`` and n_bytes, n_removed, n_spans (runs of removed bytes)
-    and kept (bytes; a cut may split a character). Null texts count as empty, repeated rows as copies;
+    and kept: bytes, in which a cut may split a character, or with ``as_text`` a string without split characters. Null texts count as empty, repeated rows as copies;
     null ids are allowed; an empty table gives no rows.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -189,9 +169,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] =
             sizes = pa.array([len(x.as_py()) for x in batch["text"]], pa.int64())
             out = [without(x.as_py(), y.as_py(), length) for x, y in zip(batch["text"], batch["ranges"], strict=True)]
             kept, removed, spans = zip(*out, strict=True) if out else [()] * 3
+            kept = pa.array([x.decode(errors="ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], sizes, pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                [batch["row"], sizes, pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), kept],
                 ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
     return rows.mapInArrow(apply, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")

@@ -46,15 +46,15 @@ def simhash(text: bytes | None, words: int = 4, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """One row (doc_id, bits) per document; bits is the fingerprint as a signed long."""
+    """One row (doc_id, content, bits) per document: its id, a hash of its text, and the fingerprint as a signed long."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.fromiter((simhash(x.as_py(), words) for x in batch["text"]), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["content"], pa.array(bits.view(np.int64))], ["doc_id", "content", "bits"])
 
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(of, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("content"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(of, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, content long, bits long")
 
 
 def close_links(bits: np.ndarray, starts: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,11 +91,11 @@ def close_links(bits: np.ndarray, starts: np.ndarray, distance: int) -> tuple[np
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, group_limit: int = 4096) -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
+    """One row per document: doc_id, fingerprint (16 hex digits), component_id, and component and content.
 
     Documents are linked if their fingerprints differ in at most ``distance`` bits; component_id is the smallest doc_id
     reachable by links, the document's own included. Rows with a null id take part and get the smallest other id, or
-    null if there is none. Null and empty texts have fingerprint 0 and are linked like any other. Repeated
+    null if there is none; component tells all groups apart, and content is a hash of the text. Null and empty texts have fingerprint 0 and are linked like any other. Repeated
     rows stay; other columns are ignored; an empty table gives no rows.
     """
     marked = stage(fingerprints(docs, words), "fingerprints")
@@ -116,6 +116,19 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, group_li
     linked = distinct.join(connected_components(found).withColumnRenamed("node", "bits"), "bits", "left")
     linked = linked.withColumn("component", F.coalesce("component", "bits"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = linked.join(smallest, "component").select("bits", "component_id")
+    classes = linked.join(smallest, "component").select("bits", "component", "component_id")
     return (marked.join(classes, "bits")
-            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "component", "content"))
+
+
+def keep_one(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the one with the smallest id stays.
+
+    A row without an id stays only if none of its group has one. Of repeated rows one stays.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")).alias("first")
+    kept = (near_duplicates(docs, words, distance).groupBy("component").agg(first)
+            .select(F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_content")))
+    marked = docs.withColumn("_text", F.xxhash64("text"))
+    return (marked.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_content")), "left_semi")
+            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
