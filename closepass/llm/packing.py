@@ -26,7 +26,7 @@ from closepass.llm.common import stage
 
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Word parts and words whose ids a task remembers at most.
-KNOWN_PARTS, KNOWN_WORDS = 1_000_000, 300_000
+KNOWN_PARTS, KNOWN_WORDS = 500_000, 200_000
 
 
 class WordTokens:

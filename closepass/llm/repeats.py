@@ -33,7 +33,7 @@ def stretches(text: bytes, length: int) -> Iterator[tuple[int, int, int, int, in
     width = length - ANCHOR + 1
     for at in range(0, len(text) - length + 1, SEGMENT):
         part = text[at:at + SEGMENT + length - 1]
-        grams = hashes(np.frombuffer(part, np.uint8).astype(np.uint64), ANCHOR)
+        grams = hashes(np.frombuffer(part, np.uint8), ANCHOR)
         # The least of each `width` neighbours, from running minima over blocks of that width in both directions.
         blocks = np.full(-(-len(grams) // width) * width, np.iinfo(np.uint64).max)
         blocks[:len(grams)] = grams
@@ -67,7 +67,7 @@ def compare_edges(edges: DataFrame, length: int, group_limit: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_groups(batches, ["anchor", "tile"]):
-            found = [hashes(np.frombuffer(x.as_py(), np.uint8).astype(np.uint64), length) for x in table["piece"]]
+            found = [hashes(np.frombuffer(x.as_py(), np.uint8), length) for x in table["piece"]]
             rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
             starts = np.concatenate([np.arange(len(x)) for x in found]) + table["low"].to_numpy()[rows]
             values, first, at, count = np.unique(np.concatenate(found), return_index=True, return_inverse=True, return_counts=True)

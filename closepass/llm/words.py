@@ -21,10 +21,20 @@ def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
+def prefix_sums(data: np.ndarray, up: np.ndarray) -> np.ndarray:
+    """Sums of ``(data[i] + 1) * up[i]`` before each position, in one array."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    sums = total[1:]
+    np.multiply(data, up[:len(data)], out=sums)
+    sums += up[:len(data)]
+    np.cumsum(sums, out=sums)
+    return total
+
+
 def hashes(data: np.ndarray, width: int) -> np.ndarray:
     """Hash of each substring of ``width`` bytes, by its start."""
     up, down = powers(max(16, len(data).bit_length()))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[:len(data)])])
+    total = prefix_sums(data, up)
     out = (total[width:] - total[:-width]) * down[:len(data) - width + 1]
     out ^= out >> np.uint64(31)
     out *= np.uint64(0xBF58476D1CE4E5B9)
@@ -43,7 +53,7 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
     up, down = powers(max(16, len(data).bit_length()))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[:len(data)])])
+    total = prefix_sums(data, up)
     words = (total[ends] - total[starts]) * down[starts]
     words = (words ^ words >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
     return data, borders, starts, ends, np.searchsorted(borders, starts, "right") - 1, words
