@@ -24,10 +24,13 @@ ROWS = "part long, bucket long, query boolean, rep long, vector array<double>"
 
 
 def cells(vectors: np.ndarray, table: int, projections: int, width: float) -> np.ndarray:
-    """Projections of ``vectors`` in table ``table``, in units of ``width``: the whole part is the cell."""
+    """Projections of ``vectors`` in table ``table``, in units of the cells' width: the whole part is the cell.
+
+    ``width`` is a number of typical projections, which for unit vectors shrink with the root of their dimensions.
+    """
     rng = np.random.default_rng([table, vectors.shape[1]])
     directions = rng.normal(size=(vectors.shape[1], projections))
-    return (vectors @ (directions / np.linalg.norm(directions, axis=0))) / width + rng.random(projections)
+    return (vectors @ (directions / np.linalg.norm(directions, axis=0))) * (np.sqrt(vectors.shape[1] - 1) / width) + rng.random(projections)
 
 
 def bucket_ids(cell: np.ndarray, dimensions: int) -> np.ndarray:
@@ -113,13 +116,13 @@ def best(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.groupBy("asked", "found").agg(F.max("score").alias("score")).withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def nearest(embeddings: DataFrame, is_query: Column, k: int = 20, tables: int = 8, projections: int = 4, width: float = 0.25,
+def nearest(embeddings: DataFrame, is_query: Column, k: int = 20, tables: int = 8, projections: int = 4, width: float = 2.0,
             probes: int = 5, limit: int = 8192) -> DataFrame:
     """The ``k`` nearest other rows found for each query: query_id, rank (from 1), vec_id and score, the exact inner product.
 
     ``embeddings`` has vec_id and embedding; ``is_query`` marks the queries, which are candidates too. Ties go to the smaller
     id. Vectors that are null, zero or hold null or non-finite components take no part, nor do rows without an id; a row given
-    twice counts once; only vectors of equal length are compared. ``width`` is in units of the longest vector. A query for which the tables
+    twice counts once; only vectors of equal length are compared. A query for which the tables
     find fewer than ``k`` is compared with all rows, in blocks.
     """
     sound = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
