@@ -35,19 +35,23 @@ def grid_index(ts, start: dt.datetime = DEFAULT_GRID_START, step_minutes: float
 def ephemeris_coverage(valid: DataFrame, start: dt.datetime = DEFAULT_GRID_START,
                        days: float = DEFAULT_DAYS, step_minutes: float = DEFAULT_STEP_MINUTES) -> DataFrame:
     """Per object: grid instants present (``samples``), ``missing``, first and last instant and
-    ``gaps``, the maximal runs of absent instants strictly between them."""
+    ``gaps``, the maximal runs of absent grid instants strictly between them. Instants off the grid
+    count for the first and last instant only, so an object with no others has 0 samples."""
     size = grid_size(days, step_minutes)
+    step, origin = int(round(step_minutes * MICROS_PER_MINUTE)), epoch_micros(start)
     k = grid_index(F.col("timestamp"), start, step_minutes, size)
-    present = valid.select("satnum", "timestamp", k.alias("k")).filter(F.col("k").isNotNull()) \
-        .select("satnum", "k", "timestamp").distinct()
-    w = Window.partitionBy("satnum").orderBy("k")
+    present = valid.select("satnum", "timestamp", k.alias("k")).distinct()
+    w = Window.partitionBy("satnum").orderBy(F.col("k").asc_nulls_first())
     steps = present.withColumn("_jump", F.col("k") - F.lag("k").over(w))
-    return steps.groupBy("satnum").agg(
-        F.count(F.lit(1)).alias("samples"),
-        (F.lit(size) - F.count(F.lit(1))).cast("long").alias("missing"),
-        F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"),
-        F.count_if(F.col("_jump") > 1).alias("gaps"))
+    found = steps.groupBy("satnum").agg(
+        F.count("k").alias("samples"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+        F.count_if(F.col("_jump") > 1).alias("_inner"), F.min("k").alias("_low"), F.max("k").alias("_high"))
+    first = F.greatest(F.lit(0), F.ceil((F.unix_micros("first_ts") - origin) / step))
+    last = F.least(F.lit(size - 1), F.floor((F.unix_micros("last_ts") - origin) / step))
+    outer = (F.col("_low") > first).cast("long") + (F.col("_high") < last).cast("long")
+    return found.select(
+        "satnum", "samples", (F.lit(size) - F.col("samples")).cast("long").alias("missing"), "first_ts", "last_ts",
+        (F.col("_inner") + F.coalesce(outer, (first <= last).cast("long"))).alias("gaps"))
 
 
 def run_stats(states: DataFrame, days: float = DEFAULT_DAYS,

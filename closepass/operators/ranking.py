@@ -19,9 +19,9 @@ from closepass.config import shared_dir
 
 
 def dense_rank_by(df: DataFrame, value: str, out: str, ranges: int | None = None,
-                  rel_error: float = 0.01) -> DataFrame:
+                  rel_error: float | None = None) -> DataFrame:
     """Add ``out``: dense rank of ``value`` ascending over all rows (1 for the least, ties share
-    a rank, no gaps). Nulls get a null rank."""
+    a rank, no gaps). Nulls get a null rank. The cuts' error follows the number of ranges, so that they stay distinct."""
     spark = df.sparkSession
     shared_dir(spark)
     df = df.checkpoint()
@@ -30,7 +30,7 @@ def dense_rank_by(df: DataFrame, value: str, out: str, ranges: int | None = None
     cuts: list[float] = []
     if n > 1:
         probs = [i / n for i in range(1, n)]
-        cuts = sorted(set(values.approxQuantile("_v", probs, rel_error)))
+        cuts = sorted(set(values.approxQuantile("_v", probs, rel_error or 1 / (4 * n))))
     cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
     bucket = F.size(F.filter(cut_array, lambda c: c <= F.col("_v")))
     bucketed = values.withColumn("_b", bucket)

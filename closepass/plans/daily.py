@@ -1,16 +1,17 @@
 """The daily run: landed feeds to a published snapshot, restartable stage by stage.
 
 Stages, in order: catalog, ephemeris, screening, the run date's snapshot write, then the latest
-pointer. Each stage writes to a folder dated by the run (``.../run_date=YYYY-MM-DD``); Spark's job
-commit leaves a ``_SUCCESS`` file only when a write completed, so a restart reuses exactly the
-stages whose output is complete and redoes the rest, overwriting any partial files. The snapshot
-partition is always rewritten, and the pointer row is appended only after that write succeeded,
+pointer. Each stage writes to a folder named by the run date and by a key of all that the stage depends on: the
+content of its inputs and its parameters. Spark's job commit leaves a ``_SUCCESS`` file only when a write
+completed, so a restart reuses exactly the stages whose output is complete and still right, and redoes the
+rest; a corrected feed or another grid has another key. The run's snapshot is always rewritten, and the pointer row is appended only after that write succeeded,
 so a failed stage stops the run before anything is published.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 from dataclasses import dataclass, field
 
@@ -42,8 +43,8 @@ class DailyRun:
     run_date: dt.date
     reused: list[str] = field(default_factory=list)
 
-    def stage_path(self, stage: str) -> str:
-        return f"{self.root}/{stage}/run_date={self.run_date.isoformat()}"
+    def stage_path(self, stage: str, key: str) -> str:
+        return f"{self.root}/{stage}/run_date={self.run_date.isoformat()}/{key}"
 
     @property
     def store(self) -> str:
@@ -54,6 +55,17 @@ class DailyRun:
         return run_label_of(self.run_date)
 
 
+def catalog_key(tle_lines: DataFrame, feed_hints: DataFrame) -> str:
+    """Key of the catalog stage: the rows of its inputs, in any order."""
+    parts = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in (tle_lines, feed_hints)]
+    return hashlib.sha256(str([tuple(map(str, part)) for part in parts]).encode()).hexdigest()[:16]
+
+
+def ephemeris_key(catalog: str, start: dt.datetime, days: float, step_minutes: float) -> str:
+    """Key of the ephemeris stage: that of its catalog and the time grid."""
+    return hashlib.sha256(f"{catalog} {start.isoformat()} {float(days)} {float(step_minutes)}".encode()).hexdigest()[:16]
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm
@@ -67,19 +79,20 @@ def run_daily(tle_lines: DataFrame, feed_hints: DataFrame, satcat: DataFrame, ro
               thresholds: Thresholds | None = None, resume: bool = True,
               published_at: dt.datetime | None = None) -> DataFrame:
     """Run (or resume) the daily run for ``run_date`` and return its published events with
-    ``run_date``. With ``resume``, a stage whose complete output is stored is reused."""
+    ``run_date``. With ``resume``, a stage is reused if its complete output for the same inputs and parameters is stored."""
     spark = tle_lines.sparkSession
     run = DailyRun(root, run_date)
     start = grid_start or dt.datetime.combine(run_date, GRID_START_TIME, tzinfo=dt.timezone.utc)
 
-    cat_path = run.stage_path("catalog")
+    feeds = catalog_key(tle_lines, feed_hints)
+    cat_path = run.stage_path("catalog", feeds)
     if resume and _complete(spark, cat_path):
         run.reused.append("catalog")
     else:
         run_catalog_job(tle_lines, feed_hints, cat_path)
     catalog = spark.read.parquet(cat_path)
 
-    eph_path = run.stage_path("ephemeris")
+    eph_path = run.stage_path("ephemeris", ephemeris_key(feeds, start, days, step_minutes))
     if resume and _complete(spark, eph_path):
         run.reused.append("ephemeris")
     else:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closepass.config import fresh_dir
@@ -88,7 +88,9 @@ def severity_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def closest_events(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` closest named, ranked events, ties broken by ids, time, names and types."""
-    return severity_rank(spark, root).orderBy(*CLOSEST_ORDER).limit(k)
+    # All events at a smaller distance are among the first k, so these have the same ranks as in the whole result.
+    first = event_names(spark, root).orderBy(*CLOSEST_ORDER).limit(k)
+    return first.withColumn("severity_rank", F.dense_rank().over(Window.orderBy("min_distance_km"))).orderBy(*CLOSEST_ORDER)
 
 
 def pair_event_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from closepass.config import fresh_dir
-from closepass.plans import catalog, history
+from closepass.operators import reports
+from closepass.operators.coverage import ephemeris_coverage
+from closepass.plans import catalog, daily, history
 from closepass.schemas import CONJUNCTIONS, FEED_HINTS, PUBLISH_MARKERS, TLE_LINES
 from closepass.sources import snapshots
 
@@ -76,3 +79,45 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     path = fresh_dir(spark, "test-csv")
     history.write_csv(df, path)
     assert history.read_csv(spark, path).collect() == df.collect()
+
+
+def test_failed_rewrite_keeps_published_events(spark):
+    store = _store(spark)
+    before = sorted(snapshots.store_events(spark, store).collect())
+    broken = spark.createDataFrame(EVENTS[1:], CONJUNCTIONS).withColumn("obj1", F.raise_error(F.lit("made-up failure")).cast("long"))
+    with pytest.raises(Exception, match="made-up failure"):
+        snapshots.publish(broken, store, "02-03-2026")
+    assert sorted(snapshots.store_events(spark, store).collect()) == before
+
+
+def test_pointer_times_grow_even_if_a_clock_was_ahead(spark):
+    store = _store(spark)
+    ahead = dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=3)
+    snapshots.append_marker(spark, store, "02-03-2026", ahead)
+    snapshots.append_marker(spark, store, "01-03-2026")
+    assert snapshots.latest_label(snapshots.store_markers(spark, store)) == "01-03-2026"
+
+
+def test_stage_keys_follow_inputs_and_grid(spark):
+    lines = spark.createDataFrame([(1, "a.tle", "x"), (2, "a.tle", "y")], TLE_LINES)
+    hints = spark.createDataFrame([("a.tle", "DEBRIS")], FEED_HINTS)
+    key = daily.catalog_key(lines, hints)
+    assert key == daily.catalog_key(lines.orderBy("line_no", ascending=False), hints)
+    assert key != daily.catalog_key(lines.replace("y", "z"), hints)
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    assert len({daily.ephemeris_key(key, start, 7, step) for step in (10, 10.0, 5)}) == 2
+
+
+def test_coverage_counts_off_grid_instants_as_ends_only(spark):
+    start, minute = dt.datetime(2026, 3, 2), dt.timedelta(minutes=1)
+    at = {1: [0, 10, 30], 2: [5, 20], 3: [5], 4: [5, 25]}
+    rows = [(sat, start + m * minute) for sat, minutes in at.items() for m in minutes]
+    found = ephemeris_coverage(spark.createDataFrame(rows, "satnum long, timestamp timestamp"), start.replace(tzinfo=dt.timezone.utc), 1, 10)
+    assert {r.satnum: (r.samples, r.gaps) for r in found.collect()} == {1: (3, 1), 2: (1, 1), 3: (0, 0), 4: (0, 1)}
+
+
+def test_reports_accept_the_dashboard_labels(spark):
+    events = spark.createDataFrame(EVENTS, CONJUNCTIONS)
+    labelled = reports.with_labels(events)
+    assert {"Object A", "Object B Type", "Closest Approach Time", "Max Relative Velocity (km/s)"} <= set(labelled.columns)
+    assert reports.report_view(labelled).collect() == reports.report_view(events).collect()
