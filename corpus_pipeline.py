@@ -12,9 +12,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language to the one found; documents without any letter, or without a main language, go."""
+    """Set each document's language to the one found; documents without any letter go, mixed-language ones stay."""
     found = language.identify(docs, language.train(docs), carry=COLUMNS)
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
+    kept = found.where(F.col("lang_pred") != language.UNKNOWN)
     return kept.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
