@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import pytest
+
 from closepass.operators import propagation
 from closepass.operators.tle import elements
 from closepass.schemas import CATALOG
@@ -68,23 +70,30 @@ def test_decayed_or_bad_samples_drop(spark):
         assert math.sqrt(r.x_km ** 2 + r.y_km ** 2 + r.z_km ** 2) >= 6371.0
 
 
-# Verification element set 11801 of Vallado et al. (2006): a 12-hour, high-eccentricity orbit
-# that takes the lunar-solar terms. Its published state at the epoch:
-DS1 = "1 11801U          80230.29629788  .01431103  00000-0  14311-1      13"
-DS2 = "2 11801  46.7916 230.4354 7318036  47.4722  10.4117  2.28537848    13"
-DS_EXPECTED = ((7473.37066650, 428.95261765, 5828.74786377), (5.10715413, 6.44468284, -0.18613096))
-
-
-def test_deep_space_published_vector(spark):
-    cat = spark.createDataFrame([("TDRS DEB", 11801, "DEBRIS", DS1, DS2)], CATALOG)
-    rows = propagation.propagate(cat, start=_epoch(spark, cat), days=0.0, step_minutes=10,
-                                 orbits="deep").collect()
-    assert len(rows) == 1
-    row = rows[0]
-    got = (row.x_km, row.y_km, row.z_km, row.vx_km_s, row.vy_km_s, row.vz_km_s)
-    for a, b in zip(got, DS_EXPECTED[0] + DS_EXPECTED[1]):
-        assert abs(a - b) <= 2e-5 * max(1.0, abs(b))
-    assert propagation.propagate(cat, start=_epoch(spark, cat), days=0.0, orbits="near").count() == 0
+# Deep-space verification element sets of Vallado et al. (2006), with their published states by minutes since the epoch:
+# 11801 has a high eccentricity without resonance, 08195 a 12-hour and 28626 a 24-hour resonance.
+DEEP_SPACE = [
+    ("1 11801U          80230.29629788  .01431103  00000-0  14311-1      13",
+     "2 11801  46.7916 230.4354 7318036  47.4722  10.4117  2.28537848    13",
+     {0: (7473.37102491, 428.94748312, 5828.74846783, 5.107155391, 6.444680305, -0.186133297),
+      360: (-3305.22148694, 32410.84323331, -24697.16974954, -1.301137319, -1.151315600, -0.283335823)}),
+    ("1 08195U 75081A   06176.33215444  .00000099  00000-0  11873-3 0   813",
+     "2 08195  64.1586 279.0717 6877146 264.7651  20.2257  2.00491383225656",
+     {0: (2349.89483350, -14785.93811562, 0.02119378, 2.721488096, -3.256811655, 4.498416672)}),
+    ("1 28626U 05008A   06176.46683397 -.00000205  00000-0  10000-3 0  2190",
+     "2 28626   0.0019 286.9433 0000335  13.7918  55.6504  1.00270176  4891",
+     {0: (42080.71852213, -2646.86387436, 0.81851294, 0.193105177, 3.068688251, 0.000438449)}),
+]
+
+
+@pytest.mark.parametrize("l1, l2, states", DEEP_SPACE, ids=["11801", "08195", "28626"])
+def test_deep_space_published_vectors(spark, l1, l2, states):
+    cat = _catalog(spark, l1, l2)
+    rows = propagation.propagate(cat, start=_epoch(spark, cat), days=max(states) / 1440, step_minutes=360, orbits="deep").collect()
+    assert len(rows) == len(states)
+    for row, minutes in zip(sorted(rows, key=lambda r: r.timestamp), sorted(states)):
+        got = (row.x_km, row.y_km, row.z_km, row.vx_km_s, row.vy_km_s, row.vz_km_s)
+        assert got == pytest.approx(states[minutes], rel=1e-7, abs=1e-7), minutes
 
 
 def test_geosynchronous_orbit_stays_on_station(spark):
