@@ -17,7 +17,7 @@ from closepass.plans.catalog import catalog_of
 from closepass.plans.reports import REPORT_VIEW_SQL
 from closepass.plans.screening import SCREENING_JOB_SQL, screen
 from closepass.schemas import CONJUNCTIONS
-from closepass.sources import snapshots
+from closepass.sources import files, snapshots
 from closepass.sources.tables import read_table
 
 PUBLISH_DATE = dt.date(2026, 3, 2)
@@ -94,18 +94,11 @@ def write_csv(events: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an events CSV folder back with the stored event schema."""
-    return (spark.read.schema(CONJUNCTIONS).option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST").csv(path))
-
-
 def events_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """The latest snapshot written as a CSV folder and read back."""
     path = fresh_dir(spark, "events-csv")
     write_csv(latest_snapshot(spark, root), path)
-    return read_csv(spark, path)
+    return files.read_csv(spark, path, CONJUNCTIONS)
 
 
 def publish_screening(events: DataFrame, store: str, run_date: dt.date,

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closepass.config import fresh_dir
 from closepass.operators import reports as R
+from closepass.schemas import CONJUNCTIONS
+from closepass.sources.files import read_csv
 from closepass.sources.snapshots import latest_events
 from closepass.sources.tables import read_table
 
@@ -17,6 +19,16 @@ DISTANCE_BIN_KM = 0.5
 SPEED_BIN_KM_S = 1.0
 
 
+def load_events(spark: SparkSession, path: str) -> DataFrame:
+    """Events to report on, from a Parquet file or folder or from a CSV file whose name ends in .csv.
+
+    CSV columns are taken by name, stored names and dashboard labels alike. A folder without Parquet raises an error.
+    """
+    if path.lower().endswith(".csv"):
+        return read_csv(spark, path, CONJUNCTIONS, {label: name for name, label in R.DISPLAY_LABELS.items()})
+    return spark.read.parquet(path)
+
+
 def _view(spark: SparkSession, root: str) -> DataFrame:
     return R.report_view(read_table(spark, root, "conjunctions"))
 
@@ -83,6 +95,7 @@ def report_top10(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored_table(view: DataFrame, f: R.ReportFilters | None = None) -> DataFrame:
+    """The rows of the result table with their risk score, in no order: figures over them need no sort."""
     rows = R.apply_filters(view, f or R.ReportFilters())
     if f is not None and f.limit is not None:
         rows = rows.orderBy(*R.ORDER, *[c for c in R.VIEW_COLUMNS if c not in R.ORDER]).limit(f.limit)
@@ -96,27 +109,27 @@ def report_scatter(spark: SparkSession, root: str) -> DataFrame:
 
 def report_kpis(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Headline figures of the default result table."""
-    return R.kpis(_table(spark, root), now)
+    return R.kpis(_scored_table(_view(spark, root)), now)
 
 
 def distance_histogram(spark: SparkSession, root: str, width: float = DISTANCE_BIN_KM) -> DataFrame:
     """Least-distance histogram by combined type."""
-    return R.histogram(_table(spark, root), "min_distance_km", width)
+    return R.histogram(_scored_table(_view(spark, root)), "min_distance_km", width)
 
 
 def speed_histogram(spark: SparkSession, root: str, width: float = SPEED_BIN_KM_S) -> DataFrame:
     """Greatest-speed histogram by combined type."""
-    return R.histogram(_table(spark, root), "max_relative_velocity_km_s", width)
+    return R.histogram(_scored_table(_view(spark, root)), "max_relative_velocity_km_s", width)
 
 
 def object_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events per object name over both sides of the default result table."""
-    return R.object_counts(_table(spark, root))
+    return R.object_counts(_scored_table(_view(spark, root)))
 
 
 def top_objects(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` most involved names."""
-    return R.top_objects(R.object_counts(_table(spark, root)), k)
+    return R.top_objects(R.object_counts(_scored_table(_view(spark, root))), k)
 
 
 def unique_satellites_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -144,14 +157,13 @@ def build_report(events: DataFrame, f: R.ReportFilters | None = None, now: dt.da
     f = f or R.ReportFilters()
     view = R.report_view(events)
     scored = _scored_table(view, f)
-    table = R.result_table(view, f)
     return Report(
-        table=table,
+        table=R.result_table(view, f),
         scatter=R.scatter(scored),
-        kpis=R.kpis(table, now),
-        distance_histogram=R.histogram(table, "min_distance_km", distance_bin),
-        speed_histogram=R.histogram(table, "max_relative_velocity_km_s", speed_bin),
-        top_objects=R.top_objects(R.object_counts(table)),
+        kpis=R.kpis(scored, now),
+        distance_histogram=R.histogram(scored, "min_distance_km", distance_bin),
+        speed_histogram=R.histogram(scored, "max_relative_velocity_km_s", speed_bin),
+        top_objects=R.top_objects(R.object_counts(scored)),
     )
 
 

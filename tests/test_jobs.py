@@ -11,6 +11,7 @@ from closepass.operators.coverage import ephemeris_coverage
 from closepass.plans import catalog, daily, history
 from closepass.schemas import CONJUNCTIONS, FEED_HINTS, PUBLISH_MARKERS, TLE_LINES
 from closepass.sources import snapshots
+from closepass.sources.files import read_csv
 
 # Published events and pointer rows made up for the tests.
 EVENTS = [("01-03-2026", 1, "A", "SATELLITE", 2, "B", "DEBRIS", "2026-03-01T00:00:00+00:00", 1.0, 2.0, 1, None,
@@ -78,7 +79,7 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     df = spark.createDataFrame(rows, CONJUNCTIONS)
     path = fresh_dir(spark, "test-csv")
     history.write_csv(df, path)
-    assert history.read_csv(spark, path).collect() == df.collect()
+    assert read_csv(spark, path, CONJUNCTIONS).collect() == df.collect()
 
 
 def test_failed_rewrite_keeps_published_events(spark):

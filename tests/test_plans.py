@@ -24,3 +24,8 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
     df = reports.report_bounds(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in text and "run_label" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_report_figures_need_no_global_sort(spark, sf001):
+    for query in (reports.report_kpis, reports.object_counts, reports.distance_histogram):
+        assert "rangepartitioning" not in _plan(query(spark, sf001))
