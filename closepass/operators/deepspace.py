@@ -3,9 +3,9 @@
 * ``initialise``: lunar and solar perturbation coefficients (``dscom``), secular rates and
   resonance constants (``dsinit``), per record.
 * ``secular``: secular lunar-solar drift and, for 12-hour and 24-hour resonant orbits, the
-  model's fixed-step (720 minute) integration of the resonance from the epoch (``dspace``). The
-  steps are a Spark ``aggregate`` over ``sequence(1, n)``; each sample integrates from the epoch,
-  which gives the same values as the model's stepping kept between calls.
+  model's fixed-step (720 minute) integration of the resonance from the epoch (``dspace``).
+  ``resonance_states`` takes all the steps once per record; each sample then goes on from the last
+  step before it.
 * ``periodics``: lunar-solar periodics (``dpper``), with the Lyddane form under 0.2 rad.
 * ``short_period_terms``: the inclination-dependent factors from the perturbed inclination.
 
@@ -45,7 +45,7 @@ _PERIODIC = ["e3", "ee2", "se2", "se3", "sgh2", "sgh3", "sgh4", "sh2", "sh3", "s
              "xgh2", "xgh3", "xgh4", "xh2", "xh3", "xi2", "xi3", "xl2", "xl3", "xl4", "zmol", "zmos"]
 _RESONANCE = ["irez", "d2201", "d2211", "d3210", "d3222", "d4410", "d4422", "d5220", "d5232", "d5421", "d5433",
               "dedt", "didt", "dmdt", "dnodt", "domdt", "del1r", "del2r", "del3r", "xfact", "xlamo", "gsto"]
-INIT_COLUMNS = _PERIODIC + _RESONANCE + ["argpdot"]
+INIT_COLUMNS = _PERIODIC + _RESONANCE
 
 
 def _add(df: DataFrame, **cols: Column) -> DataFrame:
@@ -70,13 +70,9 @@ def _gstime(jd_ut1: Column) -> Column:
     return F.when(g < 0, g + L(TWO_PI)).otherwise(g)
 
 
-def _third_body(prefix: str, zcosg, zsing, zcosi, zsini, zcosh, zsinh, cc) -> dict:
-    """The ``dscom`` coefficients of one perturbing body (solar or lunar)."""
+def _orientation(prefix: str, zcosg, zsing, zcosi, zsini, zcosh, zsinh) -> dict:
+    """The ``a`` terms of ``dscom``: the perturbing body's orbit seen from the object's orbit."""
     cosim, sinim = C("cosio"), C("sinio")
-    cosomm, sinomm = F.cos(C("argpo")), F.sin(C("argpo"))
-    emsq = C("eccsq")
-    betasq = L(1.0) - emsq
-    rtemsq = F.sqrt(betasq)
     a1 = zcosg * zcosh + zsing * zcosi * zsinh
     a3 = -zsing * zcosh + zcosg * zcosi * zsinh
     a7 = -zcosg * zsinh + zsing * zcosi * zcosh
@@ -87,11 +83,28 @@ def _third_body(prefix: str, zcosg, zsing, zcosi, zsini, zcosh, zsinh, cc) -> di
     a4 = cosim * a9 + sinim * a10
     a5 = -sinim * a7 + cosim * a8
     a6 = -sinim * a9 + cosim * a10
+    return {f"{prefix}a{i}": a for i, a in enumerate((a1, a2, a3, a4, a5, a6), 1)}
+
+
+def _perigee_terms(prefix: str) -> dict:
+    """The ``x`` terms of ``dscom``, from the columns that ``_orientation`` gave."""
+    a1, a2, a3, a4, a5, a6 = (C(f"{prefix}a{i}") for i in range(1, 7))
+    cosomm, sinomm = F.cos(C("argpo")), F.sin(C("argpo"))
     x1 = a1 * cosomm + a2 * sinomm
     x2 = a3 * cosomm + a4 * sinomm
     x3 = -a1 * sinomm + a2 * cosomm
     x4 = -a3 * sinomm + a4 * cosomm
     x5, x6, x7, x8 = a5 * sinomm, a6 * sinomm, a5 * cosomm, a6 * cosomm
+    return {f"{prefix}x{i}": x for i, x in enumerate((x1, x2, x3, x4, x5, x6, x7, x8), 1)}
+
+
+def _third_body(prefix: str, cc: float) -> dict:
+    """The ``dscom`` coefficients of one perturbing body (solar or lunar), from its ``a`` and ``x`` columns."""
+    a1, a2, a3, a4, a5, a6 = (C(f"{prefix}a{i}") for i in range(1, 7))
+    x1, x2, x3, x4, x5, x6, x7, x8 = (C(f"{prefix}x{i}") for i in range(1, 9))
+    emsq = C("eccsq")
+    betasq = L(1.0) - emsq
+    rtemsq = F.sqrt(betasq)
     z31 = L(12.0) * x1 * x1 - L(3.0) * x3 * x3
     z32 = L(24.0) * x1 * x2 - L(6.0) * x3 * x4
     z33 = L(12.0) * x2 * x2 - L(3.0) * x4 * x4
@@ -134,11 +147,12 @@ def initialise(d: DataFrame) -> DataFrame:
     zx = C("gam") + zx - C("xnodce")
     d = _add(d, zcosgl=F.cos(zx), zsingl=F.sin(zx))
     cnodm, snodm = F.cos(C("nodeo")), F.sin(C("nodeo"))
-    solar = _third_body("ss", L(ZCOSGS), L(ZSINGS), L(ZCOSIS), L(ZSINIS), cnodm, snodm, C1SS)
-    lunar = _third_body("l", C("zcosgl"), C("zsingl"), C("zcosil"), C("zsinil"),
-                        C("zcoshl") * cnodm + C("zsinhl") * snodm, snodm * C("zcoshl") - cnodm * C("zsinhl"), C1L)
-    d = _add(d, **solar)
-    d = _add(d, **lunar)
+    solar = _orientation("ss", L(ZCOSGS), L(ZSINGS), L(ZCOSIS), L(ZSINIS), cnodm, snodm)
+    lunar = _orientation("l", C("zcosgl"), C("zsingl"), C("zcosil"), C("zsinil"),
+                         C("zcoshl") * cnodm + C("zsinhl") * snodm, snodm * C("zcoshl") - cnodm * C("zsinhl"))
+    d = _add(d, **solar, **lunar)
+    d = _add(d, **_perigee_terms("ss"), **_perigee_terms("l"))
+    d = _add(d, **_third_body("ss", C1SS), **_third_body("l", C1L))
     emsq = C("eccsq")
     s, lu = (lambda k: C("ss" + k)), (lambda k: C("l" + k))
     d = _add(
@@ -294,25 +308,34 @@ def _dots(xli: Column, xni: Column, atime: Column) -> tuple[Column, Column, Colu
     return xndt, xldot, xnddt
 
 
+def resonance_states(d: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Add ``ahead`` and ``back``: a resonant record's states at every 720 minutes from its epoch, towards ``last``
+    and towards ``first`` (minutes since the epoch). Both start with the state at the epoch; other records have none."""
+    def leg(step_minutes: float, until: Column) -> Column:
+        start = F.struct(C("xlamo").alias("xli"), C("no").alias("xni"), L(0.0).alias("atime"))
+
+        def step(states, _):
+            at = F.element_at(states, -1)
+            xndt, xldot, xnddt = _dots(at["xli"], at["xni"], at["atime"])
+            following = F.struct((at["xli"] + xldot * L(step_minutes) + xndt * L(STEP2)).alias("xli"),
+                                 (at["xni"] + xndt * L(step_minutes) + xnddt * L(STEP2)).alias("xni"),
+                                 (at["atime"] + L(step_minutes)).alias("atime"))
+            return F.concat(states, F.array(following))
+
+        steps = F.greatest(F.floor(until / L(step_minutes)), L(0)).cast("int")
+        return F.when(C("irez") != 0, F.aggregate(F.array_repeat(L(0), steps), F.array(start), step))
+
+    return _add(d, ahead=leg(STEPP, last), back=leg(-STEPP, first))
+
+
 def secular(d: DataFrame) -> DataFrame:
-    """Deep-space secular drift and resonance integration (``dspace``) at time ``t``."""
+    """Deep-space secular drift and resonance (``dspace``) at time ``t``, from the record's resonance states."""
     t = C("t")
     d = _add(d,
              em=C("em") + C("dedt") * t, inclm=C("inclm") + C("didt") * t, argpm=C("argpm") + C("domdt") * t,
              nodem=C("nodem") + C("dnodt") * t, mm=C("mm") + C("dmdt") * t,
              dtheta=_fmod(C("gsto") + t * L(RPTIM), TWO_PI),
-             nsteps=F.when(C("irez") != 0, F.floor(F.abs(t) / L(STEPP))).otherwise(L(0)).cast("int"),
-             delt=F.when(t > 0, L(STEPP)).otherwise(L(-STEPP)))
-    start = F.struct(C("xlamo").alias("xli"), C("no").alias("xni"), L(0.0).alias("atime"))
-
-    def step(acc, _):
-        xndt, xldot, xnddt = _dots(acc["xli"], acc["xni"], acc["atime"])
-        return F.struct((acc["xli"] + xldot * C("delt") + xndt * L(STEP2)).alias("xli"),
-                        (acc["xni"] + xndt * C("delt") + xnddt * L(STEP2)).alias("xni"),
-                        (acc["atime"] + C("delt")).alias("atime"))
-
-    steps = F.when(C("nsteps") > 0, F.sequence(L(1), C("nsteps"))).otherwise(F.array().cast("array<int>"))
-    d = _add(d, res=F.when(C("irez") != 0, F.aggregate(steps, start, step)))
+             res=F.get(F.when(t > 0, C("ahead")).otherwise(C("back")), F.floor(F.abs(t) / L(STEPP)).cast("int")))
     xli, xni, atime = C("res.xli"), C("res.xni"), C("res.atime")
     xndt, xldot, xnddt = _dots(xli, xni, atime)
     d = _add(d, rxndt=xndt, rxldot=xldot, rxnddt=xnddt, ft=t - atime)
@@ -323,7 +346,7 @@ def secular(d: DataFrame) -> DataFrame:
     mm_res = F.when(C("irez") != 1, xl - L(2.0) * C("nodem") + L(2.0) * C("dtheta")).otherwise(
         xl - C("nodem") - C("argpm") + C("dtheta"))
     d = _add(d, nm=F.when(resonant, nm_res).otherwise(C("nm")), mm=F.when(resonant, mm_res).otherwise(C("mm")))
-    return d.drop("res", "rxndt", "rxldot", "rxnddt", "ft", "dtheta", "nsteps", "delt")
+    return d.drop("res", "rxndt", "rxldot", "rxnddt", "ft", "dtheta", "ahead", "back")
 
 
 def periodics(d: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closepass.functions.text import strip_ws
-from closepass.functions.times import parse_run_label
+from closepass.functions.times import MICROS_PER_MINUTE, parse_run_label
 
 
 def _pair(df: DataFrame) -> DataFrame:
@@ -99,6 +99,32 @@ def owner_conflicts(satcat: DataFrame) -> DataFrame:
         .withColumn("conflicting", F.size("owners") >= 2))
 
 
+def encounter_forecasts(view: DataFrame, gap_minutes: float = 60) -> DataFrame:
+    """How the forecast of each encounter changed from run to run.
+
+    The rows of an unordered pair, all runs together, fall into encounters where more than ``gap_minutes`` lie between
+    neighbouring times. Per encounter: distinct run dates, the first and last of them with the least
+    distance that each forecast, the change between the two, and the time of the last run's least distance (the earliest
+    on a tie). Rows without a run date are left out; repeated rows change nothing.
+    """
+    rows = (_pair(view).select("id_a", "id_b", F.unix_micros("closest_approach_time").alias("us"),
+                               parse_run_label(F.col("run_label")).alias("run"), "min_distance_km")
+            .where(F.col("run").isNotNull())
+            .groupBy("id_a", "id_b", "us", "run").agg(F.min("min_distance_km").alias("km")))
+    in_time = Window.partitionBy("id_a", "id_b").orderBy("us")
+    new = F.coalesce(F.col("us") - F.lag("us").over(in_time) > int(gap_minutes * MICROS_PER_MINUTE), F.lit(True))
+    numbered = rows.withColumn("new", new.cast("int")).withColumn(
+        "encounter", F.sum("new").over(in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    first, last = F.min(F.struct("run", "km")), F.max(F.struct("run", (-F.col("km")).alias("km"), (-F.col("us")).alias("us")))
+    found = numbered.groupBy("id_a", "id_b", "encounter").agg(
+        F.count_distinct("run").alias("runs"), first.alias("first"), last.alias("last"))
+    first_km, last_km = F.col("first.km"), -F.col("last.km")
+    return found.select(
+        "id_a", "id_b", "encounter", "runs", F.col("first.run").alias("first_run"), F.col("last.run").alias("last_run"),
+        first_km.alias("first_distance_km"), last_km.alias("last_distance_km"), (last_km - first_km).alias("change_km"),
+        F.timestamp_micros(-F.col("last.us")).alias("last_time"))
+
+
 def new_pairs(latest_rows: DataFrame, previous_rows: DataFrame) -> DataFrame:
     """Unordered pairs of ``latest_rows`` absent from ``previous_rows``: events (repeats
     counted) and the least non-null, non-NaN distance."""

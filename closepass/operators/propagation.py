@@ -80,13 +80,12 @@ def mean_elements(el: DataFrame) -> DataFrame:
     )
 
 
-def initialise(el: DataFrame, deep_terms: bool = True) -> DataFrame:
+def initialise(el: DataFrame) -> DataFrame:
     """Per-record constants of the model (``sgp4init``), one row per catalog record.
 
-    ``deep`` marks records whose recovered period is 225 minutes or more; with ``deep_terms``
-    they also get the lunar-solar and resonance constants of
-    :mod:`closepass.operators.deepspace`. Sub-terms used once are written inline; a term read by
-    several later ones is its own column.
+    ``deep`` marks records whose recovered period is 225 minutes or more; they also need the lunar-solar
+    and resonance constants of :mod:`closepass.operators.deepspace`. Sub-terms used once are written
+    inline; a term read by several later ones is its own column.
     """
     one = L(1.0)
     d = mean_elements(el)
@@ -102,7 +101,7 @@ def initialise(el: DataFrame, deep_terms: bool = True) -> DataFrame:
     con42 = one - L(5.0) * C("cosio2")
     d = _add(d, ao=F.pow(L(XKE) / C("no"), L(X2O3)), rteosq=F.sqrt(C("omeosq")), con42=con42,
              con41=-con42 - C("cosio2") - C("cosio2"), x1mth2=one - C("cosio2"),
-             cosio4=C("cosio2") * C("cosio2"), deep=(L(TWO_PI) / C("no")) >= L(DEEP_SPACE_PERIOD_MIN))
+             cosio4=C("cosio2") * C("cosio2"), deep=F.coalesce((L(TWO_PI) / C("no")) >= L(DEEP_SPACE_PERIOD_MIN), L(True)))
     rp = C("ao") * (one - C("ecco"))
     perige = (rp - one) * L(RADIUS_EARTH_KM)
     ss = 78.0 / RADIUS_EARTH_KM + 1.0
@@ -166,17 +165,17 @@ def initialise(el: DataFrame, deep_terms: bool = True) -> DataFrame:
     d3 = (L(17.0) * C("ao") + C("sfour")) * C("d3tmp")
     d4 = L(0.5) * C("d3tmp") * C("ao") * C("tsi") * (L(221.0) * C("ao") + L(31.0) * C("sfour")) * C("cc1")
     d = _add(d, d3=d3, d4=d4, t3cof=C("d2") + L(2.0) * C("cc1sq"))
-    d = _add(d, t4cof=L(0.25) * (L(3.0) * C("d3") + C("cc1") * (L(12.0) * C("d2") + L(10.0) * C("cc1sq"))),
+    return _add(d, t4cof=L(0.25) * (L(3.0) * C("d3") + C("cc1") * (L(12.0) * C("d2") + L(10.0) * C("cc1sq"))),
              t5cof=L(0.2) * (L(3.0) * C("d4") + L(12.0) * C("cc1") * C("d3") + L(6.0) * C("d2") * C("d2")
                              + L(15.0) * C("cc1sq") * (L(2.0) * C("d2") + C("cc1sq"))))
-    return deepspace.initialise(d) if deep_terms else d
 
 
-# Per-record columns the per-sample chain reads.
+# Per-record columns that the per-sample chain and the deep-space constants read.
 INIT_COLUMNS = [
     "no", "ecco", "inclo", "nodeo", "argpo", "mo", "bstar", "isimp", "deep", "mdot", "argpdot", "nodedot",
     "nodecf", "cc1", "cc4", "cc5", "t2cof", "omgcof", "eta", "xmcof", "delmo", "d2", "d3", "d4", "sinmao",
     "t3cof", "t4cof", "t5cof", "aycof", "xlcof", "con41", "x1mth2", "x7thm1", "sinio", "cosio",
+    "eccsq", "epoch_1950",
 ]
 
 
@@ -208,8 +207,8 @@ def propagate_samples(d: DataFrame, deep: bool) -> DataFrame:
     if deep:
         d = deepspace.secular(d)
     am = F.pow(_div(L(XKE), C("nm")), L(X2O3)) * C("tempa") * C("tempa")
-    d = _add(d, err2=C("nm") <= 0.0, am=am, em=C("em") - C("tempe"), mm=C("mm") + C("no") * C("templ"))
-    d = _add(d, nm=_div(L(XKE), F.pow(C("am"), L(1.5))), err1=(C("em") >= 1.0) | (C("em") < -0.001),
+    d = _add(d, err2=F.coalesce(C("nm") <= 0.0, L(True)), am=am, em=C("em") - C("tempe"), mm=C("mm") + C("no") * C("templ"))
+    d = _add(d, nm=_div(L(XKE), F.pow(C("am"), L(1.5))), err1=~F.isnan("em") & ((C("em") >= 1.0) | (C("em") < -0.001)),
              em=F.when(C("em") < 1.0e-6, L(1.0e-6)).otherwise(C("em")),
              nodem=_fmod(C("nodem"), TWO_PI), argpm=_fmod(C("argpm"), TWO_PI),
              xlm=_fmod(C("mm") + C("argpm") + C("nodem"), TWO_PI))
@@ -275,47 +274,42 @@ def propagate_samples(d: DataFrame, deep: bool) -> DataFrame:
                 .when(C("mrt") < 1.0, L(6)).otherwise(L(0)))
 
 
-def _good(d: DataFrame, min_radius_km: float) -> Column:
-    ok = F.coalesce(C("error") == 0, L(False))
+def _fate(min_radius_km: float) -> Column:
+    """``kept``, or why a sample is dropped: the first of ``model_error``, ``decayed`` and ``not_finite`` that holds."""
+    finite = L(True)
     for c in STATE_COLUMNS:
-        ok = ok & F.coalesce(F.abs(C(c)) < L(float("inf")), L(False))
+        finite = finite & F.coalesce(F.abs(C(c)) < L(float("inf")), L(False))
     radius = F.sqrt(C("x_km") * C("x_km") + C("y_km") * C("y_km") + C("z_km") * C("z_km"))
-    return ok & F.coalesce(radius >= L(min_radius_km), L(False))
+    return (F.when(C("error") == DECAYED, L("decayed")).when(C("error") != 0, L("model_error"))
+            .when(~finite, L("not_finite")).when(radius < L(min_radius_km), L("decayed")).otherwise(L("kept")))
 
 
+# The model's error code of an orbit that has decayed.
+DECAYED = 6
 # Samples one task produces at most by default: about 1,000,000 output rows of 80 bytes.
 SAMPLES_PER_TASK = 1_000_000
 
 
-def propagate(catalog: DataFrame, start: dt.datetime = DEFAULT_GRID_START, days: float = DEFAULT_DAYS,
-              step_minutes: float = DEFAULT_STEP_MINUTES, partitions: int | None = None,
-              carry: tuple[str, ...] = ("satnum", "name", "object_type"),
-              min_radius_km: float = EARTH_RADIUS_KM, orbits: str = "all") -> DataFrame:
-    """Positions and velocities of every catalog row at every grid instant.
+def samples(catalog: DataFrame, instants: Column, per_record: int, carry: tuple[str, ...], orbits: str = "all",
+            partitions: int | None = None, min_radius_km: float = EARTH_RADIUS_KM, by_object: bool = False) -> list[DataFrame]:
+    """Every sample of the catalog rows, good or not, as one frame per orbit class.
 
-    ``catalog`` holds catalog rows (name, satnum, object_type, line1, line2); repeats are
-    propagated too. Samples with a model error, a non-finite component or a distance from the
-    Earth's centre under ``min_radius_km`` are dropped; the record's other samples stay.
-    Output: the ``carry`` columns, ``timestamp`` and the six state columns. ``orbits`` keeps
-    ``"all"`` records, only ``"near"`` (period under 225 minutes) or only ``"deep"`` ones.
+    ``instants`` is an array of instants in microseconds since 1970, the same for all rows or made of their ``carry``
+    columns; ``per_record`` says how many it holds at most. Columns: ``carry``, ``deep``, ``epoch_us``, ``ts_us``,
+    the six state columns, and ``fate``: ``kept``, ``model_error``, ``decayed`` or ``not_finite``.
 
-    The catalog is small and the expansion multiplies it by the grid size, so the stored record
-    rows are dealt round-robin over ``partitions`` tasks before they are expanded: every sample
-    of one record comes from one task, in time order, and the expanded rows are never shuffled.
-    Round-robin (not a hash of ``satnum``) keeps the tasks even when one object has many repeated
-    records. By default there are at least the session's shuffle partitions, and more when the
-    catalog times the grid exceeds ``SAMPLES_PER_TASK`` samples per task.
+    The catalog is small and the expansion multiplies it, so the stored record rows are dealt over
+    ``partitions`` tasks before they are expanded: every sample of one record comes from one task, in time order,
+    and the expanded rows are never shuffled. They are dealt round-robin or, with ``by_object``, as ranges of
+    (``satnum``, record), so that each task has a narrow range of objects. Either way one object with many
+    repeated records is spread over tasks. By default there are at least the session's shuffle partitions, and more
+    when there are over ``SAMPLES_PER_TASK`` samples per task.
     """
-    size = grid_size(days, step_minutes)
-    step_us = int(round(step_minutes * MICROS_PER_MINUTE))
-    start_us = epoch_micros(start)
-    # Near-Earth records never read the deep-space constants, so they are not built for them.
-    deep_terms = orbits != "near"
-    init = initialise(elements(catalog), deep_terms).select(
-        *carry, "epoch_us", *INIT_COLUMNS, *(deepspace.INIT_COLUMNS if deep_terms else ()))
-    spark = catalog.sparkSession
     if orbits not in ("all", "near", "deep"):
         raise ValueError("orbits must be 'all', 'near' or 'deep'")
+    kept = [*carry, *({"epoch_us"} - set(carry)), *INIT_COLUMNS]
+    init = initialise(elements(catalog)).select(*kept)
+    spark = catalog.sparkSession
     shared_dir(spark)
     # One row per record: cut the lineage here, so the split by orbit class below is a plain
     # filter on stored rows and the records are initialised once.
@@ -325,20 +319,56 @@ def propagate(catalog: DataFrame, start: dt.datetime = DEFAULT_GRID_START, days:
     counts = {r["deep"]: r["count"] for r in init.groupBy("deep").count().collect()}
     records = sum(counts.get(deep, 0) for deep in classes)
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          -(-records * size // SAMPLES_PER_TASK))
-    parts = []
+                          -(-records * per_record // SAMPLES_PER_TASK))
     # A class with no records needs no plan. With none at all, the (cheaper) near-Earth plan over
     # no rows gives the result its schema; both plans have the same output columns.
     chains = [(deep, init.filter(C("deep") == deep)) for deep in classes
               if counts.get(deep, 0)] or [(False, init.filter(L(False)))]
+    parts = []
     for deep, part in chains:
-        spread = part.repartition(n)
-        grid = spread.select("*", F.explode(F.sequence(L(0), L(size - 1))).alias("k"))
-        grid = _add(grid, ts_us=L(start_us) + C("k").cast("long") * L(step_us))
-        grid = _add(grid, t=(C("ts_us") - C("epoch_us")).cast("double") / L(float(MICROS_PER_MINUTE)))
-        out = propagate_samples(grid, deep)
-        out = _add(out, keep=_good(out, min_radius_km))
-        state = F.struct(*[C(c) for c in carry], F.timestamp_micros(C("ts_us")).alias("timestamp"),
-                         *[C(c) for c in STATE_COLUMNS])
-        parts.append(out.select(F.inline(F.when(C("keep"), F.array(state)))))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if deep:
+            part = deepspace.initialise(part).select(*kept, *deepspace.INIT_COLUMNS)
+        if by_object:
+            part = part.withColumn("record", F.monotonically_increasing_id()).repartitionByRange(n, "satnum", "record")
+        else:
+            part = part.repartition(n)
+        if deep:
+            part = deepspace.resonance_states(part, _minutes(F.array_min(instants)), _minutes(F.array_max(instants)))
+        grid = part.select("*", F.explode(instants).alias("ts_us"))
+        out = propagate_samples(_add(grid, t=_minutes(C("ts_us"))), deep)
+        out = _add(out, fate=_fate(min_radius_km))
+        parts.append(out.select(*carry, "deep", *({"epoch_us"} - set(carry)), "ts_us", *STATE_COLUMNS, "fate"))
+    return parts
+
+
+def _minutes(us: Column) -> Column:
+    """Minutes from the record's epoch to an instant."""
+    return (us - C("epoch_us")).cast("double") / L(float(MICROS_PER_MINUTE))
+
+
+def grid_instants(start: dt.datetime = DEFAULT_GRID_START, days: float = DEFAULT_DAYS,
+                  step_minutes: float = DEFAULT_STEP_MINUTES) -> Column:
+    """The grid's instants as an array of microseconds since 1970."""
+    step, first = int(round(step_minutes * MICROS_PER_MINUTE)), epoch_micros(start)
+    return F.transform(F.sequence(L(0), L(grid_size(days, step_minutes) - 1)), lambda k: L(first) + k.cast("long") * L(step))
+
+
+def propagate(catalog: DataFrame, start: dt.datetime = DEFAULT_GRID_START, days: float = DEFAULT_DAYS,
+              step_minutes: float = DEFAULT_STEP_MINUTES, partitions: int | None = None,
+              carry: tuple[str, ...] = ("satnum", "name", "object_type"),
+              min_radius_km: float = EARTH_RADIUS_KM, orbits: str = "all", by_object: bool = False) -> DataFrame:
+    """Positions and velocities of every catalog row at every grid instant.
+
+    ``catalog`` holds catalog rows (name, satnum, object_type, line1, line2); repeats are
+    propagated too. Samples with a model error, a non-finite component or a distance from the
+    Earth's centre under ``min_radius_km`` are dropped; the record's other samples stay.
+    Output: the ``carry`` columns, ``timestamp`` and the six state columns. ``orbits`` keeps
+    ``"all"`` records, only ``"near"`` (period under 225 minutes) or only ``"deep"`` ones.
+    How the work is spread is told in :func:`samples`.
+    """
+    parts = samples(catalog, grid_instants(start, days, step_minutes), grid_size(days, step_minutes), carry, orbits,
+                    partitions, min_radius_km, by_object)
+    state = F.struct(*[C(c) for c in carry], F.timestamp_micros(C("ts_us")).alias("timestamp"),
+                     *[C(c) for c in STATE_COLUMNS])
+    kept = [part.select(F.inline(F.when(C("fate") == "kept", F.array(state)))) for part in parts]
+    return kept[0] if len(kept) == 1 else kept[0].unionByName(kept[1])

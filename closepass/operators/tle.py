@@ -194,10 +194,10 @@ def tle_records(roles: DataFrame) -> DataFrame:
         F.col("rec_line1").alias("line1"), F.col("rec_line2").alias("line2"))
 
 
-def catalog_from_records(records: DataFrame) -> DataFrame:
-    """Kept records as catalog rows: name, satnum, object_type, line1, line2; repeats kept."""
+def catalog_from_records(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Kept records as catalog rows: the ``carry`` columns, then name, satnum, object_type, line1, line2; repeats kept."""
     return records.filter(decodable(F.col("line1"), F.col("line2"))).select(
-        "name", satnum_of(F.col("line1")).alias("satnum"),
+        *carry, "name", satnum_of(F.col("line1")).alias("satnum"),
         classify_name(F.col("name"), F.col("hint")).alias("object_type"), "line1", "line2")
 
 
@@ -226,6 +226,17 @@ def ingest_audit(roles: DataFrame, feed_hints: DataFrame) -> DataFrame:
             .select("feed", "hint", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]))
 
 
+def newest_records(records: DataFrame, *keys: str) -> DataFrame:
+    """Of the records that share ``keys``, the one with the latest epoch, whole.
+
+    Of records with the same epoch, that of the later landing goes first, then the one whose name line comes later.
+    ``records`` holds catalog rows with ``landing`` and ``name_line_no``, decoded by :func:`elements`.
+    """
+    rest = [c for c in records.columns if c not in keys]
+    newest = F.max_by(F.struct(*rest), F.struct("epoch_us", "landing", "name_line_no"))
+    return records.groupBy(*keys).agg(newest.alias("_newest")).select(*keys, "_newest.*")
+
+
 def catalog_duplicates(catalog: DataFrame) -> DataFrame:
     """Catalog numbers with two or more records: records, sorted distinct names and types."""
     return (catalog.groupBy("satnum").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from closepass.config import fresh_dir
 from closepass.functions.times import MICROS_PER_DAY, epoch_micros
 from closepass.operators import tle
 from closepass.operators.coverage import DEFAULT_GRID_START
+from closepass.sources import snapshots
 from closepass.sources.tables import read_table
 
 
@@ -26,6 +28,23 @@ def build_catalog(tle_lines: DataFrame, feed_hints: DataFrame) -> DataFrame:
     return tle.catalog_from_records(tle.tle_records(roles))
 
 
+def landed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows of both landings with feed, name_line_no and landing (0 for the first, 1 for the later one).
+
+    Each landing is read on its own, so no record spans the two; repeats are kept.
+    """
+    hints = read_table(spark, root, "feed_hints")
+    landings = [records_of(read_table(spark, root, name), hints).withColumn("landing", F.lit(i))
+                for i, name in enumerate(("tle_lines", "late_lines"))]
+    return landings[0].unionByName(landings[1])
+
+
+def records_of(tle_lines: DataFrame, feed_hints: DataFrame) -> DataFrame:
+    """Catalog rows with the feed and the number of the name line that each comes from."""
+    roles = tle.line_roles(tle.feed_scan(tle_lines, feed_hints))
+    return tle.catalog_from_records(tle.tle_records(roles), carry=("feed", "name_line_no"))
+
+
 def catalog_of(spark: SparkSession, root: str) -> DataFrame:
     return build_catalog(read_table(spark, root, "tle_lines"), read_table(spark, root, "feed_hints"))
 
@@ -100,12 +119,14 @@ class CatalogRun:
 
 
 def run_catalog_job(tle_lines: DataFrame, feed_hints: DataFrame, path: str) -> CatalogRun:
-    """Build the catalog, fail before writing when it is empty, replace the stored table at
-    ``path`` and check the written row count against the rows built."""
+    """Build the catalog, fail before writing it when it is empty, replace the stored table at
+    ``path`` and check the written row count against the rows built. The counts per feed are stored too."""
     spark = tle_lines.sparkSession
     roles = tle.line_roles(tle.feed_scan(tle_lines, feed_hints))
     catalog = tle.catalog_from_records(tle.tle_records(roles))
-    counts = tle.ingest_audit(roles, feed_hints)
+    counts_path = fresh_dir(spark, "feed-counts")
+    tle.ingest_audit(roles, feed_hints).coalesce(1).write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
     totals = counts.agg(F.sum("records_kept").alias("kept")).collect()[0]
     expected = int(totals["kept"] or 0)
     if expected == 0:
@@ -125,6 +146,36 @@ def catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return run.catalog
 
 
+REFRESHED = ["satnum", "name", "object_type", "epoch", "line1", "line2"]
+
+
+def refresh_catalog(spark: SparkSession, store: str, records: DataFrame) -> DataFrame:
+    """Bring the catalog stored in ``store`` up to date with newly landed ``records`` and return it.
+
+    Each object keeps its newest element set, so an older one that lands late changes nothing, and landing
+    the same records again leaves the catalog as it is. ``records`` are catalog rows with feed, name_line_no and landing.
+    The refreshed catalog is written as a new version; readers see the one before until it is complete.
+    """
+    versions = spark.createDataFrame([], "version long") if not snapshots.exists(spark, f"{store}/versions") else \
+        spark.read.schema("version long").parquet(f"{store}/versions")
+    current = versions.agg(F.max("version")).first()[0]
+    landed = tle.elements(records).select(*REFRESHED, "epoch_us", "landing", "name_line_no")
+    if current is not None:
+        landed = landed.unionByName(spark.read.schema(landed.schema).parquet(f"{store}/catalog-{current}"))
+    # A write that was broken off leaves a folder that no version names, hence a new number by time.
+    version = max(time.time_ns(), (current or 0) + 1)
+    tle.newest_records(landed, "satnum").write.parquet(f"{store}/catalog-{version}")
+    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").parquet(f"{store}/versions")
+    return spark.read.schema(landed.schema).parquet(f"{store}/catalog-{version}").select(*REFRESHED)
+
+
+def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog of the first landing, stored and then refreshed with the second one."""
+    store, hints = fresh_dir(spark, "catalog-store"), read_table(spark, root, "feed_hints")
+    refresh_catalog(spark, store, records_of(read_table(spark, root, "tle_lines"), hints).withColumn("landing", F.lit(0)))
+    return refresh_catalog(spark, store, records_of(read_table(spark, root, "late_lines"), hints).withColumn("landing", F.lit(1)))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Plain window functions over each whole feed, independent of the bucketed neighbour lookup.
 
@@ -217,6 +268,17 @@ SELECT satnum, name, """ + _EPOCH + r""" AS epoch,
 FROM c
 """
 
+# Catalog records of both landings with their epochs.
+LANDED_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT *, {_EPOCH} AS epoch, {landing} AS landing FROM ("
+    + CATALOG_BUILD_SQL.replace("SELECT name, ", "SELECT feed, name_line_no, name, ").replace("FROM tle_lines", f"FROM {table}") + ")"
+    for landing, table in enumerate(("tle_lines", "late_lines")))
+
+# The newest element set of each object over both landings.
+CATALOG_REFRESH_SQL = "SELECT satnum, name, object_type, epoch, line1, line2 FROM (" + LANDED_RECORDS_SQL + r""")
+QUALIFY row_number() OVER (PARTITION BY satnum ORDER BY epoch DESC, landing DESC, name_line_no DESC) = 1
+"""
+
 # Element-set age in days at the grid start.
 ELEMENT_AGE_SQL = r"""
 WITH c AS (""" + CATALOG_BUILD_SQL + r""")

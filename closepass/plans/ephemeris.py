@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closepass.config import fresh_dir
-from closepass.operators import coverage, propagation, states
-from closepass.plans.catalog import catalog_of
+from closepass.functions.geometry import norm3
+from closepass.functions.times import MICROS_PER_DAY, epoch_micros
+from closepass.operators import coverage, propagation, states, tle
+from closepass.plans.catalog import catalog_of, landed_records
 from closepass.sources.tables import read_table
 
 
@@ -64,10 +66,10 @@ class EphemerisRun:
 
 def run_ephemeris_job(catalog: DataFrame, path: str, **grid) -> EphemerisRun:
     """Propagate every catalog row over the grid and replace the ephemeris table at ``path``,
-    clustered by object (sorted by satnum and time inside each file). Reports objects,
+    clustered by object (each file holds a narrow range of objects, sorted by satnum and time). Reports objects,
     instants, expected and actual samples from the stored table."""
     spark = catalog.sparkSession
-    states_out = propagation.propagate(catalog, **grid)
+    states_out = propagation.propagate(catalog, by_object=True, **grid)
     states_out.sortWithinPartitions("satnum", "timestamp").write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     size = coverage.grid_size(grid.get("days", coverage.DEFAULT_DAYS),
@@ -84,6 +86,63 @@ def ephemeris_job(spark: SparkSession, root: str) -> DataFrame:
     return run_ephemeris_job(catalog_of(spark, root), fresh_dir(spark, "ephemeris")).ephemeris
 
 
+def orbit_class() -> Column:
+    """``deep_space`` or ``near_earth``, as the propagation splits the records."""
+    return F.when(F.col("deep"), F.lit("deep_space")).otherwise(F.lit("near_earth"))
+
+
+def class_counts(records: DataFrame, feed_hints: DataFrame, start: dt.datetime = coverage.DEFAULT_GRID_START,
+                 days: float = coverage.DEFAULT_DAYS, step_minutes: float = coverage.DEFAULT_STEP_MINUTES) -> DataFrame:
+    """Per listed feed and orbit class: records propagated over the grid, samples kept, and samples dropped by reason.
+
+    ``records`` are catalog rows with their feed. Feeds and classes without records count 0.
+    """
+    parts = propagation.samples(records, propagation.grid_instants(start, days, step_minutes),
+                                coverage.grid_size(days, step_minutes), carry=("feed",))
+    fates = {"samples_kept": "kept", "dropped_model_error": "model_error", "dropped_decayed": "decayed",
+             "dropped_not_finite": "not_finite"}
+    counted = [part.groupBy("feed", orbit_class().alias("orbit_class")).agg(
+        F.count_if(F.col("ts_us") == epoch_micros(start)).alias("records"),
+        *[F.count_if(F.col("fate") == fate).alias(name) for name, fate in fates.items()]) for part in parts]
+    found = counted[0] if len(counted) == 1 else counted[0].unionByName(counted[1])
+    classes = feed_hints.select("feed", F.explode(F.array(F.lit("near_earth"), F.lit("deep_space"))).alias("orbit_class"))
+    return classes.join(found, ["feed", "orbit_class"], "left").na.fill(0, ["records", *fates])
+
+
+def ephemeris_class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of the propagation of both landings: what was kept and dropped per feed and orbit class."""
+    return class_counts(landed_records(spark, root), read_table(spark, root, "feed_hints"))
+
+
+def drift(records: DataFrame) -> DataFrame:
+    """How far each element set is off when the object's next one takes over.
+
+    Of records with the same satnum and epoch one counts (see :func:`closepass.operators.tle.newest_records`). Each is
+    propagated to its own epoch and to the next one; the two samples that meet at an instant are compared there.
+    ``drift_km`` is null if either is not a usable state.
+    """
+    sets = tle.newest_records(tle.elements(records), "satnum", "epoch")
+    in_order = Window.partitionBy("satnum").orderBy("epoch_us")
+    sets = sets.select("satnum", "line1", "line2", F.lead("epoch_us").over(in_order).alias("next_us"))
+    instants = F.array_compact(F.array("epoch_us", "next_us"))
+    parts = propagation.samples(sets, instants, 2, carry=("satnum", "next_us"))
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    older = F.col("ts_us") > F.col("epoch_us")
+    place = F.when(F.col("fate") == "kept", F.struct("x_km", "y_km", "z_km"))
+    met = both.groupBy("satnum", "ts_us").agg(
+        F.max(F.when(older, F.col("epoch_us"))).alias("epoch_us"), F.max(F.when(older, orbit_class())).alias("orbit_class"),
+        F.max(F.when(older, place)).alias("a"), F.max(F.when(~older, place)).alias("b"))
+    return met.where(F.col("epoch_us").isNotNull()).select(
+        "satnum", F.timestamp_micros("epoch_us").alias("epoch"), F.timestamp_micros("ts_us").alias("next_epoch"),
+        ((F.col("ts_us") - F.col("epoch_us")) / F.lit(float(MICROS_PER_DAY))).alias("gap_days"), "orbit_class",
+        norm3(*[F.col(f"a.{c}") - F.col(f"b.{c}") for c in ("x_km", "y_km", "z_km")]).alias("drift_km"))
+
+
+def element_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of each object's element sets over both landings."""
+    return drift(landed_records(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Ephemeris rows that can be screened, in DuckDB over the stored tables.

@@ -57,6 +57,11 @@ def object_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     return H.object_risk_profile(_view(spark, root))
 
 
+def encounter_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each encounter was forecast by the daily runs and how its distance changed."""
+    return H.encounter_forecasts(_view(spark, root))
+
+
 def owner_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Registry ids listed more than once and whether their owners disagree."""
     return H.owner_conflicts(read_table(spark, root, "satcat"))
@@ -127,6 +132,22 @@ def publish_snapshot(spark: SparkSession, root: str, run_date: dt.date = PUBLISH
 _V = "WITH v AS (" + REPORT_VIEW_SQL + ")\n"
 _RUN_DATE = "CAST(strptime(run_label, '%d-%m-%Y') AS DATE)"
 
+# How the forecast of each encounter changed from run to run.
+ENCOUNTER_FORECASTS_SQL = _V + r""",
+r AS (SELECT least(obj1, obj2) AS id_a, greatest(obj1, obj2) AS id_b, closest_approach_time AS t, min_distance_km AS km,
+             CAST(try_strptime(run_label, '%d-%m-%Y') AS DATE) AS run
+      FROM v WHERE regexp_full_match(run_label, '\d{2}-\d{2}-\d{4}')),
+g AS (SELECT *, t - lag(t) OVER (PARTITION BY id_a, id_b ORDER BY t) > INTERVAL 60 MINUTES AS later FROM r WHERE run IS NOT NULL),
+e AS (SELECT *, 1 + count(*) FILTER (WHERE later) OVER (PARTITION BY id_a, id_b ORDER BY t) AS encounter FROM g),
+s AS (SELECT id_a, id_b, encounter, count(DISTINCT run) AS runs, min(run) AS first_run, max(run) AS last_run,
+             first(km ORDER BY run, km) AS first_km, first(km ORDER BY run DESC, km) AS last_km,
+             first(t ORDER BY run DESC, km, t) AS last_time
+      FROM e GROUP BY id_a, id_b, encounter)
+SELECT id_a, id_b, CAST(encounter AS INTEGER) AS encounter, runs, first_run, last_run, first_km AS first_distance_km,
+       last_km AS last_distance_km, last_km - first_km AS change_km, last_time
+FROM s
+"""
+
 EVENTS_PER_RUN_SQL = _V + f"""
 SELECT {_RUN_DATE} AS run_date, count(*) AS events, count(DISTINCT (least(obj1, obj2), greatest(obj1, obj2))) AS pairs,
        min(min_distance_km) AS min_distance_km, avg(max_relative_velocity_km_s) AS mean_speed_km_s,

@@ -80,6 +80,7 @@ PUBLISH_MARKERS = T.StructType([
 
 TABLES = {
     "tle_lines": TLE_LINES,
+    "late_lines": TLE_LINES,
     "feed_hints": FEED_HINTS,
     "states": STATES,
     "satcat": SATCAT,

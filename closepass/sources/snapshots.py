@@ -70,7 +70,8 @@ def import_history(events: DataFrame, markers: DataFrame, store: str) -> None:
     markers.select(*PUBLISH_MARKERS.fieldNames()).write.mode("overwrite").parquet(f"{store}/markers")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
@@ -78,7 +79,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _next_time(spark: SparkSession, path: str, column: str, schema) -> dt.datetime:
     """Now, or just after the newest time stored in ``path`` if a clock was ahead."""
     now = dt.datetime.now(dt.timezone.utc)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return now
     newest = spark.read.schema(schema).parquet(path).agg(F.unix_micros(F.max(column))).first()[0]
     after = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=(newest or 0) + 1)

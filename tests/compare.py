@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["tle_lines", "feed_hints", "states", "satcat", "conjunctions", "publish_markers"]
+TABLES = ["tle_lines", "late_lines", "feed_hints", "states", "satcat", "conjunctions", "publish_markers"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -7,13 +7,13 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (catalog, ["feed_scan", "tle_records", "catalog_build", "catalog_elements", "object_types", "ingest_audit",
-               "rejected_lines", "catalog_duplicates", "element_age"]),
+               "rejected_lines", "catalog_duplicates", "element_age", "catalog_refresh"]),
     (ephemeris, ["valid_states", "invalid_states", "ephemeris_coverage", "run_stats", "state_instants"]),
     (screening, ["close_pairs", "detections", "detection_sessions", "encounter_events", "event_names",
                  "severity_rank", "closest_events", "pair_event_counts", "screening_daily_summary", "screening_job"]),
     (history, ["event_owners", "events_per_run", "recurring_pairs", "owner_exposure", "owner_pair_counts",
                "type_pair_summary", "object_risk_profile", "owner_conflicts", "latest_snapshot", "new_pairs_latest",
-               "events_csv_export", "publish_snapshot"]),
+               "events_csv_export", "publish_snapshot", "encounter_forecasts"]),
     (reports, ["report_view", "report_facets", "report_bounds", "filter_types", "filter_search", "filter_dates",
                "filter_caps", "filter_countries", "upcoming_24h", "report_table", "report_top10", "report_scatter",
                "report_kpis", "distance_histogram", "speed_histogram", "object_counts", "top_objects"]),

@@ -7,7 +7,10 @@ import pytest
 
 from closepass.operators import propagation
 from closepass.operators.tle import elements
+from closepass.plans import ephemeris
+from closepass.plans.catalog import landed_records
 from closepass.schemas import CATALOG
+from closepass.sources.tables import read_table
 
 # Verification element set 00005 of Vallado et al. (2006).
 L1 = "1 00005U 58002B   00179.78495062  .00000023  00000-0  28098-4 0  4753"
@@ -127,3 +130,30 @@ def test_task_count_follows_samples(spark, monkeypatch):
     # 3 records x 97 instants at 10 samples per task: 30 tasks, and never fewer than the shuffle partitions.
     assert out.rdd.getNumPartitions() == max(30, int(spark.conf.get("spark.sql.shuffle.partitions")))
     assert out.count() == 291
+
+
+def test_every_sample_has_a_fate_per_feed_and_class(spark, odd):
+    counts = ephemeris.ephemeris_class_counts(spark, odd).collect()
+    assert len(counts) == 2 * read_table(spark, odd, "feed_hints").count()
+    for row in counts:
+        dropped = row.dropped_model_error + row.dropped_decayed + row.dropped_not_finite
+        assert row.samples_kept + dropped == row.records * 1009
+    assert sum(row.records for row in counts) == landed_records(spark, odd).count()
+
+
+def test_drift_compares_neighbouring_element_sets_where_the_newer_begins(spark):
+    # The same orbit landed again with an epoch one day later and another mean anomaly; made up for the test.
+    later = (L1.replace("00179.78495062", "00180.78495062"), L2.replace("19.3264", "50.0000"))
+    rows = [("a", 1, "VANGUARD 1", 5, "SATELLITE", L1, L2, 0), ("a", 4, "VANGUARD 1", 5, "SATELLITE", *later, 0),
+            ("a", 4, "VANGUARD 1", 5, "SATELLITE", *later, 1), ("a", 7, "ONCE", 6, "SATELLITE", L1, L2, 0)]
+    records = spark.createDataFrame(rows, "feed string, name_line_no long, name string, satnum long, object_type string, "
+                                          "line1 string, line2 string, landing int")
+    row, = ephemeris.drift(records).collect()
+
+    def place(l1, l2):
+        cat = _catalog(spark, l1, l2)
+        state = propagation.propagate(cat, start=_epoch(spark, _catalog(spark, *later)), days=0, step_minutes=10).first()
+        return state.x_km, state.y_km, state.z_km
+
+    assert (row.satnum, row.gap_days, row.orbit_class) == (5, 1.0, "near_earth")
+    assert row.drift_km == pytest.approx(math.dist(place(L1, L2), place(*later)), rel=1e-9)
