@@ -57,17 +57,21 @@ def ephemeris_coverage(valid: DataFrame, start: dt.datetime = DEFAULT_GRID_START
 def run_stats(states: DataFrame, days: float = DEFAULT_DAYS,
               step_minutes: float = DEFAULT_STEP_MINUTES) -> DataFrame:
     """One row: objects, instants, expected_samples, actual_samples, distinct_samples,
-    samples_per_object and invalid_rows, in one scan of the ephemeris."""
+    samples_per_object and invalid_rows, in one scan of the ephemeris.
+
+    Rows are first counted per object and instant, so they are shuffled once; the distinct counts then
+    need only the few objects and instants of each task."""
     size = grid_size(days, step_minutes)
     checked = with_reason(states)
     good = F.col("reason").isNull()
-    us = F.unix_micros(F.col("ts"))
-    stats = checked.agg(
+    found = checked.groupBy("satnum", F.when(good, F.unix_micros("ts")).alias("us")).agg(F.count(F.lit(1)).alias("rows"))
+    valid = F.col("us").isNotNull()
+    stats = found.agg(
         F.count_distinct("satnum").alias("objects"),
-        F.count_distinct(F.when(good, us)).alias("instants"),
-        F.count_if(good).alias("actual_samples"),
-        F.count_distinct(F.when(good, F.struct(F.col("satnum"), us))).alias("distinct_samples"),
-        F.count_if(~good).alias("invalid_rows"))
+        F.count_distinct("us").alias("instants"),
+        F.coalesce(F.sum(F.when(valid, F.col("rows"))), F.lit(0)).alias("actual_samples"),
+        F.count_if(valid).alias("distinct_samples"),
+        F.coalesce(F.sum(F.when(~valid, F.col("rows"))), F.lit(0)).alias("invalid_rows"))
     return stats.select(
         "objects", "instants", (F.col("objects") * F.lit(size)).alias("expected_samples"),
         "actual_samples", "distinct_samples",

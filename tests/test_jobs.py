@@ -122,3 +122,12 @@ def test_reports_accept_the_dashboard_labels(spark):
     labelled = reports.with_labels(events)
     assert {"Object A", "Object B Type", "Closest Approach Time", "Max Relative Velocity (km/s)"} <= set(labelled.columns)
     assert reports.report_view(labelled).collect() == reports.report_view(events).collect()
+
+
+def test_landing_the_same_records_again_leaves_the_catalog(spark, odd, tmp_path):
+    store, records = str(tmp_path / "store"), catalog.landed_records(spark, odd)
+    first = catalog.refresh_catalog(spark, store, records.where("landing = 1"))
+    assert first.count() == first.select("satnum").distinct().count() > 0
+    both = catalog.refresh_catalog(spark, store, records.where("landing = 0"))
+    again = catalog.refresh_catalog(spark, store, records.where("landing = 1"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, both.collect()))
