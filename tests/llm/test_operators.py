@@ -187,6 +187,33 @@ def test_model_counts_and_beats_single_words(docs, none, rows):
     assert model.score(none, train).count() == 0
 
 
+def test_model_has_every_ngram(docs, rows):
+    texts = [(r[0], (r[1] or "").encode().lower().split() + [0]) for r in rows]
+    fits = [zlib.crc32(str("" if key is None else key).encode()) % 5 != 1 for key, _ in texts]
+    counts = collections.Counter(tuple(own[i:i + n]) for (_, own), fit in zip(texts, fits, strict=True) if fit
+                                 for n in (1, 2, 3) for i in range(len(own) - n + 1))
+    single = [n for gram, n in counts.items() if len(gram) == 1]
+
+    def weight(history, word):
+        if not history:
+            return (counts[word,] - model.DISCOUNT if counts[word,] else model.DISCOUNT * len(single)) / sum(single)
+        met, below = counts[history], weight(history[1:], word)
+        left = model.NEW * met ** -model.FADE if met else 1
+        return left * below + ((1 - left) * counts[*history, word] / met if met else 0)
+
+    expected = [(str(key), round(sum(np.log10(weight(tuple(own[max(0, i - 2):i]), w)) for i, w in enumerate(own)), 5)) for key, own in texts]
+    found = model.score(docs, fold(F.col("doc_id")) != 1).collect()
+    assert sorted((str(r.doc_id), round(r.score, 5)) for r in found) == sorted(expected)
+
+
+def test_model_knows_rare_phrases_in_a_large_corpus(spark):
+    # Made-up texts: the phrase's words are far below one in ten thousand.
+    phrase = "quartz violins hum"
+    rows = [(0, words(random.Random(4), 60000)), (1, phrase), (2, phrase), (3, phrase), (4, "hum violins quartz")]
+    found = {r.doc_id: r.score for r in model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3).collect()}
+    assert found[3] > found[4] + 3
+
+
 def test_page_text_without_frame(spark):
     # Made-up pages: a slogan without any telling markup repeats on each page of the site.
     page = ("<html><head><title>t</title><style>p{{}}</style></head><body><nav><a>Home</a></nav><div class='x'>Buy our   soap</div>"
