@@ -32,19 +32,24 @@ h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section s
 ASIDE = frozenset("aside button dialog footer form head iframe input menu nav noscript object script select style svg template textarea title".split())
 LABELS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header
 menu nav navbar navigation newsletter notice popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe
-toolbar widget""".split())
+toolbar widget ad-banner comment-list comments-area comment-respond cookie-banner cookie-consent cookie-notice main-navigation nav-menu related-posts
+share-buttons site-footer site-header site-navigation social-links widget-area""".split())
 BODY = frozenset(("article", "main"))
 
 
 @dataclass
 class Block:
-    """A block of text: its branch (hash of the path of elements), form (hash of the tags inside), and what its markup says."""
+    """A block of text: its branch (hash of the path of elements), form (hash of the tags inside), and what its markup says.
+
+    ``wrapped`` counts the labels and forms around the article or main element that holds it.
+    """
 
     text: str
     branch: int
     form: int
     aside: bool
     article: bool
+    wrapped: int
 
 
 def blocks(page: str) -> list[Block]:
@@ -53,7 +58,7 @@ def blocks(page: str) -> list[Block]:
     Unclosed and stray tags are accepted; an end tag closes what is open inside its element.
     """
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack: list[tuple[str, int, bool, int, bool, int]] = [("", 0, False, 0, False, 0)]
     pieces: list[str] = []
     inside: list[str] = []
     at = 0
@@ -61,8 +66,8 @@ def blocks(page: str) -> list[Block]:
     def finish() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            _, branch, aside, article = stack[-1]
-            found.append(Block(text, branch, xxhash.xxh32_intdigest(" ".join(inside)), aside, article))
+            _, branch, aside, labels, article, wrapped = stack[-1]
+            found.append(Block(text, branch, xxhash.xxh32_intdigest(" ".join(inside)), aside or labels > 0, article, wrapped))
         pieces.clear()
         inside.clear()
 
@@ -94,12 +99,18 @@ def blocks(page: str) -> list[Block]:
                 stack.pop()
         elif tag in ("li", "td", "th", "tr", "dd", "dt", "option") and stack[-1][0] == tag:
             stack.pop()
-        _, branch, aside, article = stack[-1]
+        outer, branch, aside, labels, article, wrapped = stack[-1]
         names = " ".join("".join(x) for x in NAMED.findall(match[3])).lower()
-        article = article or tag in BODY
-        aside = aside or tag in ASIDE or (tag == "header" and not article) or not LABELS.isdisjoint(re.split(r"[^a-z0-9]+", names))
+        # A form right below the body holds the whole page, and a header inside an article holds its headline.
+        if tag == "form":
+            labels += outer != "body"
+        elif tag not in ("html", "body"):
+            labels += not LABELS.isdisjoint(set(names.split()) - ({"header"} if article else set()))
+            aside = aside or tag in ASIDE or (tag == "header" and not article)
+        if tag in BODY:
+            article, wrapped, labels = True, wrapped + labels, 0
         label = f"{branch} {tag} {names}" if tag in BLOCKS else ""
-        stack.append((tag, xxhash.xxh3_64_intdigest(label) - (1 << 63) if label else branch, aside, article))
+        stack.append((tag, xxhash.xxh3_64_intdigest(label) - (1 << 63) if label else branch, aside, labels, article, wrapped))
     pieces.append(page[at:])
     finish()
     return found
@@ -137,7 +148,8 @@ def main_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int
     """Main text of every page: page_id, url and text, its blocks joined by line feeds.
 
     Left out is what its markup marks as no part of the article, and, outside article and main elements, every branch that at least
-    ``least_pages`` blocks of the host show with an importance below ``least_importance``. Null or empty
+    ``least_pages`` blocks of the host show with an importance below ``least_importance``. A label or form around an article leaves it out only
+    if the page has another with fewer of them around it, as comments and related articles have. Null or empty
     pages have an empty text; pages without a host are one site; repeated rows stay; other columns are ignored.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
@@ -150,7 +162,9 @@ def main_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int
             texts = []
             for page, frame in zip(batch["html"], batch["frame"], strict=True):
                 cut = set(frame.as_py() or ())
-                texts.append("\n".join(b.text for b in blocks(page.as_py() or "") if not b.aside and (b.article or b.branch not in cut)))
+                own = [b for b in blocks(page.as_py() or "") if not b.aside]
+                least = min((b.wrapped for b in own if b.article), default=0)
+                texts.append("\n".join(b.text for b in own if (b.wrapped == least if b.article else b.branch not in cut)))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()

@@ -223,6 +223,16 @@ def test_page_text_without_frame(spark):
     assert found == {i: f"Text {i} & more here\nSecond {i}" for i in range(8)} | {9: "", 10: "", 11: "ab"}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{}", "<body class=sidebar>{}", "<body><div class='content with-sidebar'>{}</div>", "<body><div class='widget'>{}</div>",
+    "<body><form id=all>{}</form>", "<body><div><form>{}</form></div>", "<body>{}<div class=comments><article>no</article></div>"])
+def test_wrappers_keep_the_article(spark, page):
+    # Made-up pages.
+    html = page.format("<article><header class='entry-header'><h1>Head</h1></header><p>Text</p><div class=share>no</div></article>")
+    rows = spark.createDataFrame([(1, "http://h/", html)], "page_id long, url string, html string")
+    assert [r.text for r in pages.main_text(rows).collect()] == ["Head\nText"]
+
+
 def test_licenses_by_sentence_rules(spark, none):
     # Licence statements in made-up texts.
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and so on.\n"
