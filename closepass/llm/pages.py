@@ -120,19 +120,23 @@ def style_tree(pages: DataFrame, form_weight: float = 0.1) -> DataFrame:
     """Importance of each branch of each host: host, branch, pages, importance (0 to 1).
 
     A text that ``n`` of the ``m`` pages share has entropy log(n) / log(m); content is important as far as its texts
-    have little. Form is important as far as the tags inside differ between pages. ``pages``: host, html.
+    have little. Form is important as far as the tags inside differ between pages. Pages of a host with the same text, apart from what their
+    markup sets aside, are copies and count as one. ``pages``: host, html.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, *x) for i, page in enumerate(batch["html"])
-                    for x in {(b.branch, xxhash.xxh3_64_intdigest(b.text) - (1 << 63), b.form) for b in blocks(page.as_py() or "")}]
-            at, *values = zip(*rows, strict=True) if rows else [()] * 4
+            rows = []
+            for i, page in enumerate(batch["html"]):
+                found = blocks(page.as_py() or "")
+                content = xxhash.xxh3_64_intdigest("\n".join(b.text for b in found if not b.aside)) - (1 << 63)
+                rows += [(i, *x, content) for x in {(b.branch, xxhash.xxh3_64_intdigest(b.text) - (1 << 63), b.form) for b in found}]
+            at, *values = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([batch["host"].take(pa.array(at, pa.int64())), *(pa.array(x, pa.int64()) for x in values)],
-                                             ["host", "branch", "text", "form"])
+                                             ["host", "branch", "text", "form", "content"])
 
-    seen = pages.select("host", "html").mapInArrow(read, "host string, branch long, text long, form long")
-    seen = stage(seen.groupBy("host", "branch", "text", "form").agg(F.count(F.lit(1)).alias("n")), "site-blocks")
+    seen = pages.select("host", "html").mapInArrow(read, "host string, branch long, text long, form long, content long")
+    seen = stage(seen.groupBy("host", "branch", "text", "form").agg(F.count_distinct("content").alias("n")), "site-blocks")
 
     def shared(by: str) -> DataFrame:
         n = seen.groupBy("host", "branch", by).agg(F.sum("n").alias("n")).groupBy("host", "branch")

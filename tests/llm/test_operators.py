@@ -233,6 +233,13 @@ def test_wrappers_keep_the_article(spark, page):
     assert [r.text for r in pages.main_text(rows).collect()] == ["Head\nText"]
 
 
+def test_copies_of_a_page_are_no_frame(spark):
+    # Made-up pages without any telling markup.
+    rows = [(i, "http://h/", "<h1>Head</h1><p>One<p>Two") for i in range(20)] + [(20, "http://h/x", "<h1>Other</h1><p>Three")]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "Head\nOne\nTwo" for i in range(20)} | {20: "Other\nThree"}
+
+
 def test_licenses_by_sentence_rules(spark, none):
     # Licence statements in made-up texts.
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and so on.\n"
