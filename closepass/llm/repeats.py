@@ -150,11 +150,22 @@ def without(text: bytes, ranges: list[dict] | None, length: int) -> tuple[bytes,
     return b"".join([*kept, text[done:]]), removed, spans
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ("doc_id",), as_text: bool = False) -> DataFrame:
+def wordy(text: bytes, ranges: list[dict] | None, length: int, least_words: int) -> list[dict]:
+    """Runs of starts without a gap whose strings together hold at least ``least_words`` words."""
+    joined: list[dict] = []
+    for x in sorted(ranges or [], key=lambda x: x["low"]):
+        if joined and x["low"] <= joined[-1]["high"] + 1:
+            joined[-1]["high"] = max(joined[-1]["high"], x["high"])
+        else:
+            joined.append(dict(x))
+    return [x for x in joined if len(text[x["low"]:x["high"] + length].split()) >= least_words]
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ("doc_id",), as_text: bool = False, least_words: int = 0) -> DataFrame:
     """Each document's text without the bytes covered by a string of ``length`` bytes that starts elsewhere too.
 
     Other places in the same document count; strings never cross documents and are judged on the input, so all copies
-    of a passage go. Returns the columns ``carry`` of ``docs`` and n_bytes, n_removed, n_spans (runs of removed bytes)
+    of a passage go. With ``least_words``, repeated passages of fewer words stay. Returns the columns ``carry`` of ``docs`` and n_bytes, n_removed, n_spans (runs of removed bytes)
     and kept: bytes, in which a cut may split a character, or with ``as_text`` a string without split characters. Null texts count as empty, repeated rows as copies;
     null ids are allowed; an empty table gives no rows.
     """
@@ -167,7 +178,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] =
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pa.array([len(x.as_py()) for x in batch["text"]], pa.int64())
-            out = [without(x.as_py(), y.as_py(), length) for x, y in zip(batch["text"], batch["ranges"], strict=True)]
+            texts, found = batch["text"].to_pylist(), batch["ranges"].to_pylist()
+            if least_words:
+                found = [wordy(x, y, length, least_words) for x, y in zip(texts, found, strict=True)]
+            out = [without(x, y, length) for x, y in zip(texts, found, strict=True)]
             kept, removed, spans = zip(*out, strict=True) if out else [()] * 3
             kept = pa.array([x.decode(errors="ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays(

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from closepass.llm import language, licenses, mixing, model, neighbours, packing, pages, quality, repeats, simhash
 from closepass.llm.common import fold
 
@@ -109,6 +110,17 @@ def test_repeats_equal_brute_force(docs, none, rows, limit, monkeypatch):
     assert repeats.remove_repeats(none, length).count() == 0
 
 
+def test_pipeline_cuts_passages_of_over_50_words(spark):
+    # Made-up documents that share passages of 51 short, 51 usual and 30 long words.
+    rng = random.Random(6)
+    short, usual = " ".join(rng.choices("abcdefgh", k=51)), " ".join("".join(rng.choices("klmnop", k=5)) for _ in range(51))
+    long = " ".join("".join(rng.choices("qrstuv", k=12)) for _ in range(30))
+    rows = [(i, f"{i}a{i} {short} {i}b{i} {usual} {i}c{i} {long} {i}d{i}", "en", "s", 1) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {i: [f"{i}a{i}{i}b{i}{i}c{i}", *long.split(), f"{i}d{i}"] for i in range(2)}
+
+
 def test_packing_keeps_every_token_and_leaves_no_gap(docs, none, rows):
     import os
 
