@@ -58,6 +58,7 @@ RULES = [
     (("spdx-tag",), "{spdx}"),
 ]
 PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
+LATER = re.compile(SENTENCES["gpl-or-later"].removeprefix("(.* )?"))
 #: Every known sentence holds one of these.
 HINTS = ("license", "licence", "permission", "redistribut", "copyright", "warranty", "public domain", "cc0", "cc zero", "cc by", "either version",
          "neither the name")
@@ -86,6 +87,11 @@ def known_sentences(text: str) -> list[tuple[str, int, dict[str, str]]]:
             hit = next(((name, match) for name, pattern in PATTERNS if (match := pattern.fullmatch(words))), None)
             if hit:
                 found.append((hit[0], n, {k: v for k, v in hit[1].groupdict().items() if v}))
+                if hit[0] == "gpl-grant":
+                    # The grant's own sentence may go on with the version, over two more lines.
+                    whole = " ".join(re.findall(r"[\w]+", " ".join(sentences[n:n + more + 2]).lower()))
+                    if (later := LATER.search(whole)) and later.start() < len(words):
+                        found.append(("gpl-or-later", n, {"later": later["later"]}))
                 done = n + more - 1
                 break
     return found

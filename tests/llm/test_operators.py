@@ -264,6 +264,14 @@ def test_licenses_by_sentence_rules(spark, none):
     assert licenses.scan(none).count() == 0
 
 
+@pytest.mark.parametrize("mark", [",", ";"])
+def test_gpl_notice_names_its_version(mark):
+    notice = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+              f"the Free Software Foundation{mark} either version 3 of the License, or\n(at your option) any later version.")
+    for text in (notice, notice.replace("\n", " ")):
+        assert licenses.licenses_of(licenses.known_sentences(text)) == ["GPL-3.0-or-later"]
+
+
 def test_quality_counts_and_verdict(docs, none, rows):
     def plain(text):
         own, lines, again = split(text), (text or "").split("\n"), 0
