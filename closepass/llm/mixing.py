@@ -149,13 +149,13 @@ def mixed_amounts(mix: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: one row for each time that a document is taken.
 
-    Where a source's share ends inside a document, that row has its first words only, joined by single spaces. Of repeated rows,
+    Where a source's share ends inside a document, it is taken whole or not at all, whichever is nearer the share. Of repeated rows,
     each is taken as often as the one taken most.
     """
     amounts = (mix_sources(docs, weights, max_repeats).groupBy("row_key", "content_key", "doc_id", "size").agg(F.sum("words").alias("taken"))
                .groupBy("content_key", F.col("doc_id").alias("_id"), "size").agg(F.max("taken").alias("taken")).where("taken > 0"))
     same = (F.xxhash64("doc_id", "text") == F.col("content_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    left = F.col("taken") - F.col("_pass") * F.col("size")
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, left.cast("int")), " ")
-    return (docs.join(amounts, same).withColumn("_pass", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)))
-            .withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(cut)).select(*docs.columns))
+    times = F.floor(F.col("taken") / F.col("size") + 0.5)
+    amounts = amounts.select("content_key", "_id", times.alias("_times")).where("_times > 0")
+    return (docs.join(amounts, same).withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select(*docs.columns))

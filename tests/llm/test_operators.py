@@ -64,6 +64,11 @@ def test_mix_meets_targets_and_repeats(docs, none, rows):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mix_keeps_documents_whole(docs, rows):
+    found = collections.Counter(r.text for r in mixing.mixed_documents(docs).collect())
+    assert found and found.keys() <= {r[1] for r in rows}
+
+
 def test_targets_reshare_what_limits_cut_off(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 1), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
