@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.llm import language, licenses as license_scan, mixing, model, neighbours, packing, pages, quality, repeats, simhash
+from closepass.llm import bpe, language, licenses as license_scan, mixing, model, neighbours, packing, pages, quality, repeats, simhash
 from closepass.llm.common import fold
 
 
@@ -66,3 +66,10 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id")) == 1
     scores = model.score(table(spark, folder, "documents"), ~held_out).withColumn("held_out", ~F.col("train"))
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document and the text they decode to, as counts and checksums."""
+    rows = bpe.decode(bpe.encode(table(spark, folder, "documents")))
+    return rows.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
