@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,3 +96,33 @@ def by_size(values: list, limit: int, size=len) -> Iterator[list[int]]:
         total += n
     if block:
         yield block
+
+
+def joined_sha256(rows: DataFrame, key: str, order: list[str], value: str, between: str, name: str) -> DataFrame:
+    """SHA-256 of each key's values, joined in order: one row per key with its lowercase hex digest as ``name``.
+
+    Values stream through the hash one by one, so a key with very many of them takes time but no memory. A null value is empty.
+    """
+    kind, mark = rows.schema[key].dataType.simpleString(), between.encode()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = digest = column = None
+        for batch in batches:
+            done, column = [], batch.schema.field(0).type
+            for found, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
+                if digest is None or found != held:
+                    done.append((held, digest))
+                    held, digest = found, hashlib.sha256(text)
+                else:
+                    digest.update(mark)
+                    digest.update(text)
+            yield result(column, done)
+        if digest is not None:
+            yield result(column, [(held, digest)])
+
+    def result(column: pa.DataType, done: list) -> pa.RecordBatch:
+        done = [(found, digest.hexdigest()) for found, digest in done if digest is not None]
+        return pa.RecordBatch.from_arrays([pa.array([found for found, _ in done], column), pa.array([text for _, text in done], pa.string())], [key, name])
+
+    return (rows.select(key, F.coalesce(F.col(value).cast("binary"), F.lit(b"")).alias("_value"), *order).repartition(key).sortWithinPartitions(key, *order)
+            .select(key, "_value").mapInArrow(run, f"{key} {kind}, {name} string"))
