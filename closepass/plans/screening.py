@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closepass.config import fresh_dir
 from closepass.functions.times import utc_date
-from closepass.operators import enrichment, proximity, ranking, sessions, states
+from closepass.operators import enrichment, passes, proximity, ranking, sessions, states
 from closepass.operators.reports import combined_type
 from closepass.plans.catalog import CATALOG_BUILD_SQL, catalog_of
 from closepass.plans.ephemeris import VALID_STATES_SQL
@@ -116,6 +116,11 @@ def screening_daily_summary(spark: SparkSession, root: str) -> DataFrame:
                 F.avg("max_relative_velocity_km_s").alias("mean_speed_km_s")))
 
 
+def close_passes(spark: SparkSession, root: str) -> DataFrame:
+    """Every close pass of the week at its true moment, between grid instants too."""
+    return passes.close_passes(_valid(spark, root))
+
+
 # ---------------------------------------------------------------- job
 
 @dataclass
