@@ -73,36 +73,41 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def run_daily(tle_lines: DataFrame, feed_hints: DataFrame, satcat: DataFrame, root: str,
-              run_date: dt.date = RUN_DATE, grid_start: dt.datetime | None = None,
-              days: float = DEFAULT_DAYS, step_minutes: float = DEFAULT_STEP_MINUTES,
-              thresholds: Thresholds | None = None, resume: bool = True,
-              published_at: dt.datetime | None = None) -> DataFrame:
-    """Run (or resume) the daily run for ``run_date`` and return its published events with
-    ``run_date``. With ``resume``, a stage is reused if its complete output for the same inputs and parameters is stored."""
-    spark = tle_lines.sparkSession
-    run = DailyRun(root, run_date)
-    start = grid_start or dt.datetime.combine(run_date, GRID_START_TIME, tzinfo=dt.timezone.utc)
-
-    feeds = catalog_key(tle_lines, feed_hints)
+def propagated(lines: DataFrame, feed_hints: DataFrame, run: DailyRun, start: dt.datetime, days: float, step_minutes: float,
+               resume: bool) -> tuple[DataFrame, DataFrame]:
+    """The stored catalog of some feed lines and its stored ephemeris. With ``resume``, complete outputs for the same inputs are reused."""
+    spark, feeds = lines.sparkSession, catalog_key(lines, feed_hints)
     cat_path = run.stage_path("catalog", feeds)
     if resume and _complete(spark, cat_path):
         run.reused.append("catalog")
     else:
-        run_catalog_job(tle_lines, feed_hints, cat_path)
+        run_catalog_job(lines, feed_hints, cat_path)
     catalog = spark.read.parquet(cat_path)
-
     eph_path = run.stage_path("ephemeris", ephemeris_key(feeds, start, days, step_minutes))
     if resume and _complete(spark, eph_path):
         run.reused.append("ephemeris")
     else:
         run_ephemeris_job(catalog, eph_path, start=start, days=days, step_minutes=step_minutes)
-    ephemeris = spark.read.parquet(eph_path)
+    return catalog, spark.read.parquet(eph_path)
+
 
+def grid_start_of(run_date: dt.date) -> dt.datetime:
+    return dt.datetime.combine(run_date, GRID_START_TIME, tzinfo=dt.timezone.utc)
+
+
+def run_daily(tle_lines: DataFrame, feed_hints: DataFrame, satcat: DataFrame, root: str,
+              run_date: dt.date = RUN_DATE, grid_start: dt.datetime | None = None,
+              days: float = DEFAULT_DAYS, step_minutes: float = DEFAULT_STEP_MINUTES,
+              thresholds: Thresholds | None = None, resume: bool = True,
+              published_at: dt.datetime | None = None) -> DataFrame:
+    """Run (or resume) the daily run for ``run_date`` and return its published events with
+    ``run_date``. With ``resume``, a stage is reused if its complete output for the same inputs and parameters is stored."""
+    run = DailyRun(root, run_date)
+    catalog, ephemeris = propagated(tle_lines, feed_hints, run, grid_start or grid_start_of(run_date), days, step_minutes, resume)
     events = screen(valid_states(ephemeris), catalog, satcat, thresholds)
     publish_screening(events, run.store, run_date, published_at)
     log.info("daily run %s published; reused stages: %s", run.label, run.reused or "none")
-    return published(spark, run.store, run_date)
+    return published(tle_lines.sparkSession, run.store, run_date)
 
 
 def published(spark: SparkSession, store: str, run_date: dt.date) -> DataFrame:
