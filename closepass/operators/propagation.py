@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -291,11 +292,12 @@ SAMPLES_PER_TASK = 1_000_000
 
 
 def samples(catalog: DataFrame, instants: Column, per_record: int, carry: tuple[str, ...], orbits: str = "all",
-            partitions: int | None = None, min_radius_km: float = EARTH_RADIUS_KM, by_object: bool = False) -> list[DataFrame]:
+            partitions: int | None = None, min_radius_km: float = EARTH_RADIUS_KM, by_object: bool = False,
+            span: tuple[Column, Column] | None = None) -> list[DataFrame]:
     """Every sample of the catalog rows, good or not, as one frame per orbit class.
 
     ``instants`` is an array of instants in microseconds since 1970, the same for all rows or made of their ``carry``
-    columns; ``per_record`` says how many it holds at most. Columns: ``carry``, ``deep``, ``epoch_us``, ``ts_us``,
+    columns; ``per_record`` says how many it holds at most, and ``span`` may give its least and greatest. Columns: ``carry``, ``deep``, ``epoch_us``, ``ts_us``,
     the six state columns, and ``fate``: ``kept``, ``model_error``, ``decayed`` or ``not_finite``.
 
     The catalog is small and the expansion multiplies it, so the stored record rows are dealt over
@@ -333,7 +335,8 @@ def samples(catalog: DataFrame, instants: Column, per_record: int, carry: tuple[
         else:
             part = part.repartition(n)
         if deep:
-            part = deepspace.resonance_states(part, _minutes(F.array_min(instants)), _minutes(F.array_max(instants)))
+            least, most = span or (F.array_min(instants), F.array_max(instants))
+            part = deepspace.resonance_states(part, _minutes(least), _minutes(most))
         grid = part.select("*", F.explode(instants).alias("ts_us"))
         out = propagate_samples(_add(grid, t=_minutes(C("ts_us"))), deep)
         out = _add(out, fate=_fate(min_radius_km))
@@ -368,7 +371,11 @@ def propagate(catalog: DataFrame, start: dt.datetime = DEFAULT_GRID_START, days:
     """
     parts = samples(catalog, grid_instants(start, days, step_minutes), grid_size(days, step_minutes), carry, orbits,
                     partitions, min_radius_km, by_object)
-    state = F.struct(*[C(c) for c in carry], F.timestamp_micros(C("ts_us")).alias("timestamp"),
-                     *[C(c) for c in STATE_COLUMNS])
+    return kept_states(parts, {**{c: C(c) for c in carry}, "timestamp": F.timestamp_micros(C("ts_us"))})
+
+
+def kept_states(parts: list[DataFrame], columns: dict[str, Column]) -> DataFrame:
+    """The usable samples of :func:`samples`, with the given columns before the state columns."""
+    state = F.struct(*[column.alias(name) for name, column in columns.items()], *[C(c) for c in STATE_COLUMNS])
     kept = [part.select(F.inline(F.when(C("fate") == "kept", F.array(state)))) for part in parts]
-    return kept[0] if len(kept) == 1 else kept[0].unionByName(kept[1])
+    return reduce(DataFrame.unionByName, kept)

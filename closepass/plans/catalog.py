@@ -39,6 +39,11 @@ def landed_records(spark: SparkSession, root: str) -> DataFrame:
     return landings[0].unionByName(landings[1])
 
 
+def newest_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The newest record of each object over both landings, as catalog rows."""
+    return tle.newest_records(tle.elements(landed_records(spark, root)), "satnum").select("satnum", "name", "object_type", "line1", "line2")
+
+
 def records_of(tle_lines: DataFrame, feed_hints: DataFrame) -> DataFrame:
     """Catalog rows with the feed and the number of the name line that each comes from."""
     roles = tle.line_roles(tle.feed_scan(tle_lines, feed_hints))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from closepass.config import fresh_dir
 from closepass.functions.geometry import norm3
 from closepass.functions.times import MICROS_PER_DAY, epoch_micros
-from closepass.operators import coverage, propagation, states, tle
-from closepass.plans.catalog import catalog_of, landed_records
+from closepass.operators import coverage, propagation, states, tle, validity
+from closepass.plans.catalog import catalog_of, landed_records, newest_catalog
 from closepass.sources.tables import read_table
 
 
@@ -143,6 +143,16 @@ def element_drift(spark: SparkSession, root: str) -> DataFrame:
     return drift(landed_records(spark, root))
 
 
+def ephemeris_replay(spark: SparkSession, root: str, start: dt.datetime = coverage.DEFAULT_GRID_START - dt.timedelta(days=7)) -> DataFrame:
+    """The week before the default grid, each instant from the element set that was the newest then."""
+    return validity.replay(landed_records(spark, root), start)
+
+
+def decay_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog objects that fall within 30 days, and when."""
+    return validity.falls(newest_catalog(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Ephemeris rows that can be screened, in DuckDB over the stored tables.
