@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,33 @@ from closepass.config import fresh_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Lets Spark delete a query's shuffle files once it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary = WeakKeyDictionary()
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a new folder below the cluster's shared folder and read it back.
 
-    Later steps then neither repeat the work nor depend on the executors that did it.
+    Later steps then neither repeat the work nor depend on the executors that did it, and its shuffle files can go at once.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, purpose)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    out = spark.read.schema(df.schema).parquet(path)
+    _folders[out] = path
+    return out
+
+
+def discard(*staged: DataFrame) -> None:
+    """Delete the folders of tables that :func:`stage` wrote, once nothing reads them any more."""
+    for df in staged:
+        path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(df))
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def fold(doc_id: Column, folds: int = 5) -> Column:

@@ -16,21 +16,23 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from closepass.llm.bpe import PUNCTUATION, Recent
 from closepass.llm.common import stage
 
-PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-#: Word parts and words whose ids a task remembers at most.
-KNOWN_PARTS, KNOWN_WORDS = 500_000, 200_000
+MARKS = PUNCTUATION.encode()
+#: Words whose ids a task remembers at most, twice over.
+KNOWN_WORDS = 300_000
 
 
 class WordTokens:
-    """Token ids of white-space separated words, as little-endian 32-bit numbers, each word tokenized once.
+    """Token ids of white-space separated words, as little-endian 32-bit numbers. New words are tokenized many in one call.
 
     Right for tokenizers that drop white space and never join what it separates.
     """
@@ -38,32 +40,45 @@ class WordTokens:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
-        self.tokenizer.encode_special_tokens = True
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[bytes, bytes] = {}
-
-    def part(self, text: str) -> bytes:
-        ids = self.parts.get(text)
-        if ids is None:
-            if len(self.parts) >= KNOWN_PARTS:
-                self.parts.clear()
-            ids = b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
-            self.parts[text] = ids
-        return ids
-
-    def word(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        # Letters and the punctuation that follows them are separate for the tokenizer as well.
-        letters = text.rstrip(PUNCTUATION)
-        ids = self.part(letters) + self.part(text[len(letters):]) if letters.isalpha() and letters != text else self.part(text)
-        if len(self.words) >= KNOWN_WORDS:
-            self.words.clear()
-        self.words[word] = ids
-        return ids
+        self.mark = next(token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special)
+        self.words = Recent(KNOWN_WORDS)
+
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one text in which a special token stands between them."""
+        ids = np.array(self.tokenizer.encode(f" {self.mark} ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = [*np.flatnonzero(ids == self.tokenizer.token_to_id(self.mark)).tolist(), len(ids)]
+        data, starts = ids.tobytes(), [0, *(end + 1 for end in ends)]
+        return [data[4 * start:4 * end] for start, end in zip(starts, ends)]
+
+    def learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of new words. Letters and the punctuation after them are separate for the tokenizer as well, so known letters save work."""
+        parts, new = {}, set()
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if letters != word and letters.decode(errors="replace").isalpha():
+                parts[word] = letters, word[len(letters):]
+                new.update(part for part in parts[word] if self.words[part] is None)
+            else:
+                new.add(word)
+        texts = {word: word.decode(errors="replace") for word in new}
+        usual = [word for word, text in texts.items() if self.mark not in text]
+        found = dict(zip(usual, self.ids_of([texts[word] for word in usual]), strict=True)) if usual else {}
+        for word in new.difference(usual):
+            found[word] = np.array(self.tokenizer.encode(texts[word], add_special_tokens=False).ids, "<u4").tobytes()
+        for word, held in parts.items():
+            found[word] = b"".join([found.get(part) or self.words[part] or b"" for part in held])
+        return found
 
     def encode(self, text: bytes) -> bytes:
-        known = self.words.get
-        return b"".join([known(word) or self.word(word) for word in text.lower().split()])
+        # Small letters make fewer words, but only the exact name of a special token stands for it.
+        words, known = (text if b"<|" in text else text.lower()).split(), self.words
+        ids = [known[word] for word in words]
+        if None in ids:
+            learned = self.learn(list({word for word, found in zip(words, ids, strict=True) if found is None}))
+            ids = [learned[word] if found is None else found for word, found in zip(words, ids, strict=True)]
+            for word, found in learned.items():
+                known[word] = found
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=1)

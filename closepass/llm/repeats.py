@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closepass.llm.common import stage, tiles, whole_groups
-from closepass.llm.words import hashes
+from closepass.llm.common import discard, stage, tiles, whole_groups
+from closepass.llm.words import hashed_words, hashes
 
 #: Bytes that an anchor spans, bytes of a text handled at once, and starts in one stretch at most.
 ANCHOR, SEGMENT, STRETCH = 32, 1 << 20, 1024
@@ -57,8 +57,8 @@ def runs(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], cut + 1]), np.concatenate([cut, [len(rows) - 1]])
 
 
-def compare_edges(edges: DataFrame, length: int, group_limit: int) -> DataFrame:
-    """Starts (text_key, low, high) in ``edges`` whose strings occur in more than one of them.
+def compare_edges(edges: DataFrame, length: int, group_limit: int) -> tuple[DataFrame, DataFrame]:
+    """Starts (text_key, low, high) in ``edges`` whose strings occur in more than one of them, and the staged table that they are read from.
 
     ``edges``: text_key, low, anchor, piece (the bytes of a stretch). All with one anchor meet in one task, unless there
     are more than ``group_limit``: then each task settles its own part, and counts of what it has met once are
@@ -94,7 +94,7 @@ def compare_edges(edges: DataFrame, length: int, group_limit: int) -> DataFrame:
     parted = found.where("value IS NOT NULL")
     shared = parted.groupBy("value").agg(F.sum("count").alias("_all")).where("_all > 1").select("value")
     return (found.where("value IS NULL").select("text_key", "low", "high")
-            .union(parted.join(shared, "value", "left_semi").select("text_key", "low", "high")))
+            .union(parted.join(shared, "value", "left_semi").select("text_key", "low", "high"))), found
 
 
 def repeated_ranges(texts: DataFrame, length: int = 400, group_limit: int = 8192) -> DataFrame:
@@ -131,8 +131,11 @@ def repeated_ranges(texts: DataFrame, length: int = 400, group_limit: int = 8192
              .select("text_key", "part.anchor", "part.low",
                      F.expr(f"substring(text, int(part.low + 1), int(part.high - part.low + {length}))").alias("piece"))
              .dropDuplicates(["text_key", "low"]))
-    ranges = whole.select("text_key", "low", "high").union(compare_edges(edges, length, group_limit))
-    return ranges.groupBy("text_key").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    compared, met = compare_edges(edges, length, group_limit)
+    ranges = stage(whole.select("text_key", "low", "high").union(compared).groupBy("text_key")
+                   .agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "repeats")
+    discard(found, met)
+    return ranges
 
 
 def without(text: bytes, ranges: list[dict] | None, length: int) -> tuple[bytes, int, int]:
@@ -150,43 +153,72 @@ def without(text: bytes, ranges: list[dict] | None, length: int) -> tuple[bytes,
     return b"".join([*kept, text[done:]]), removed, spans
 
 
-def wordy(text: bytes, ranges: list[dict] | None, length: int, least_words: int) -> list[dict]:
-    """Runs of starts without a gap whose strings together hold at least ``least_words`` words."""
-    joined: list[dict] = []
-    for x in sorted(ranges or [], key=lambda x: x["low"]):
-        if joined and x["low"] <= joined[-1]["high"] + 1:
-            joined[-1]["high"] = max(joined[-1]["high"], x["high"])
-        else:
-            joined.append(dict(x))
-    return [x for x in joined if len(text[x["low"]:x["high"] + length].split()) >= least_words]
-
-
-def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ("doc_id",), as_text: bool = False, least_words: int = 0) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Each document's text without the bytes covered by a string of ``length`` bytes that starts elsewhere too.
 
     Other places in the same document count; strings never cross documents and are judged on the input, so all copies
-    of a passage go. With ``least_words``, repeated passages of fewer words stay. Returns the columns ``carry`` of ``docs`` and n_bytes, n_removed, n_spans (runs of removed bytes)
-    and kept: bytes, in which a cut may split a character, or with ``as_text`` a string without split characters. Null texts count as empty, repeated rows as copies;
-    null ids are allowed; an empty table gives no rows.
+    of a passage go. Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept: bytes, in which a cut may split a character.
+    Null texts count as empty, repeated rows as copies; null ids are allowed; other columns are ignored; an empty table gives no rows.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", data.alias("text"), F.unhex(F.md5(data)).alias("text_key"))
-    ranges = stage(repeated_ranges(texts, length), "repeats")
-    rows = (docs.select(F.struct(*carry).alias("row"), data.alias("text"), F.unhex(F.md5(data)).alias("text_key"))
-            .join(ranges, "text_key", "left").select("row", "text", "ranges"))
+    rows = texts.join(repeated_ranges(texts, length), "text_key", "left").select("doc_id", "text", "ranges")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pa.array([len(x.as_py()) for x in batch["text"]], pa.int64())
-            texts, found = batch["text"].to_pylist(), batch["ranges"].to_pylist()
-            if least_words:
-                found = [wordy(x, y, length, least_words) for x, y in zip(texts, found, strict=True)]
-            out = [without(x, y, length) for x, y in zip(texts, found, strict=True)]
+            texts = batch["text"].to_pylist()
+            out = [without(x, y, length) for x, y in zip(texts, batch["ranges"].to_pylist(), strict=True)]
             kept, removed, spans = zip(*out, strict=True) if out else [()] * 3
-            kept = pa.array([x.decode(errors="ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], sizes, pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), kept],
-                ["row", "n_bytes", "n_removed", "n_spans", "kept"])
+                [batch["doc_id"], *(pa.array(x, pa.int64()) for x in (list(map(len, texts)), removed, spans)), pa.array(kept, pa.binary())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return rows.mapInArrow(apply, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
+
 
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
-    return rows.mapInArrow(apply, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
+def word_marks(text: bytes) -> bytes:
+    """Four bytes for each word, from its hash."""
+    return hashed_words([text])[-1].astype("<u4").tobytes()
+
+
+def remove_passages(docs: DataFrame, words: int, carry: tuple[str, ...]) -> DataFrame:
+    """The columns ``carry`` of ``docs``, with each text's passages of ``words`` words or more that occur elsewhere too cut out.
+
+    Passages are equal if their words are, whatever white space separates them. They are cut at word borders, and the white space before them stays.
+    Every copy of a passage goes, also one within the same text. Texts are compared as one mark of four bytes per word, in which a
+    passage is a repeated string like any other. Nulls, repeated rows and empty tables are treated as in :func:`remove_repeats`.
+    """
+    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    keyed = docs.withColumn("text_key", F.unhex(F.md5(data)))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array([word_marks(x.as_py()) for x in batch["data"]], pa.binary())],
+                                             ["doc_id", "text_key", "text"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    # Two characters are the least that a word takes, with its white space.
+    long = keyed.select("doc_id", "text_key", data.alias("data")).where(F.octet_length("data") >= 2 * words - 1)
+    ranges = repeated_ranges(long.mapInArrow(mark, f"doc_id {key}, text_key binary, text binary"), 4 * words)
+    rows = keyed.select(F.struct(*carry).alias("row"), data.alias("text"), "text_key").join(ranges, "text_key", "left").select("row", "text", "ranges")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [without_words(x, y, words) if y else x for x, y in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array([x.decode(errors="replace") for x in kept], pa.string())], ["row", "kept"])
+
+    found = rows.mapInArrow(cut, f"row {rows.schema['row'].dataType.simpleString()}, kept string")
+    return found.select(*[F.col("kept").alias("text") if name == "text" else F.col(f"row.{name}") for name in carry])
+
+
+def without_words(text: bytes, ranges: list[dict], words: int) -> bytes:
+    """The text without the passages of ``words`` words whose marks start in ``ranges``."""
+    _, _, starts, *_ = hashed_words([text])
+    # Words are counted from the line feed that the hashing puts before the text.
+    borders = np.append(starts - 1, len(text))
+    gone = np.zeros(len(starts) + 1, int)
+    for x in ranges:
+        gone[-(-x["low"] // 4)] += 1
+        gone[x["high"] // 4 + words] -= 1
+    left = np.cumsum(gone[:-1]) == 0
+    return text[:borders[0]] + b"".join([text[a:b] for a, b in zip(borders[:-1][left], borders[1:][left])])

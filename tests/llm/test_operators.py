@@ -123,7 +123,7 @@ def test_pipeline_cuts_passages_of_over_50_words(spark):
     rows = [(i, f"{i}a{i} {short} {i}b{i} {usual} {i}c{i} {long} {i}d{i}", "en", "s", 1) for i in range(2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     found = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
-    assert found == {i: [f"{i}a{i}{i}b{i}{i}c{i}", *long.split(), f"{i}d{i}"] for i in range(2)}
+    assert found == {i: [f"{i}a{i}", f"{i}b{i}", f"{i}c{i}", *long.split(), f"{i}d{i}"] for i in range(2)}
 
 
 def test_packing_keeps_every_token_and_leaves_no_gap(docs, none, rows):
