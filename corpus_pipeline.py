@@ -24,11 +24,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of over 50 words that occur more than once; documents of which no word is left go.
-
-    51 words have 101 bytes at least, with the white space between them.
-    """
-    cut = repeats.remove_repeats(docs, length=101, carry=COLUMNS, as_text=True, least_words=51).withColumn("text", F.col("kept"))
+    """Cut every copy of passages of over 50 words that occur more than once; documents of which no word is left go."""
+    cut = repeats.remove_passages(docs, words=51, carry=COLUMNS)
     return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
