@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.config import fresh_dir
 from closepass.functions.times import iso_text, parse_run_label, run_label_of
-from closepass.operators import enrichment
+from closepass.operators import enrichment, names, rolling
 from closepass.operators import history as H
 from closepass.operators import reports as R
 from closepass.operators.states import valid_states
-from closepass.plans.catalog import catalog_of
+from closepass.plans.catalog import catalog_of, landed_records
 from closepass.plans.reports import REPORT_VIEW_SQL
 from closepass.plans.screening import SCREENING_JOB_SQL, screen
 from closepass.schemas import CONJUNCTIONS
@@ -21,6 +22,7 @@ from closepass.sources import files, snapshots
 from closepass.sources.tables import read_table
 
 PUBLISH_DATE = dt.date(2026, 3, 2)
+log = logging.getLogger(__name__)
 
 
 def _view(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +129,23 @@ def publish_snapshot(spark: SparkSession, root: str, run_date: dt.date = PUBLISH
     return snapshots.store_events(spark, store).select(*CONJUNCTIONS.fieldNames())
 
 
+def rolling_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 7-day and 30-day figures for every run date, from stored summaries."""
+    summaries = rolling.summarise(_view(spark, root))
+    return rolling.rolling_figures(rolling.store_summaries(summaries, fresh_dir(spark, "summaries")))
+
+
+def owners_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Registry owners of all names in published events and landed catalogs. Logs how right the matches are where ids are known."""
+    events, satcat = read_table(spark, root, "conjunctions"), read_table(spark, root, "satcat")
+    found = events.select("obj1_name").union(events.select("obj2_name")).union(landed_records(spark, root).select("name")).toDF("name")
+    path = fresh_dir(spark, "owners-by-name")
+    names.match_names(found, satcat).write.parquet(path)
+    matches = spark.read.parquet(path)
+    log.info("owners by name: %s", names.match_quality(matches, events, satcat).first().asDict())
+    return matches
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _V = "WITH v AS (" + REPORT_VIEW_SQL + ")\n"
