@@ -174,7 +174,8 @@ def audit(turns: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in ("conv_id", *FAULTS)), *made],
                                              ["conv_id", *FAULTS, "illegal", "cost", "audit", "firsts", "lengths"])
 
-    return whole.mapInArrow(join, f"conv_id {kind}, {numbers}, illegal long, cost long, audit string, firsts array<long>, lengths array<long>")
+    schema = f"conv_id {kind}, {numbers}, illegal long, cost long, audit string, firsts array<long>, lengths array<long>"
+    return stage(whole.mapInArrow(join, schema), "audits")
 
 
 def repaired(turns: DataFrame, audits: DataFrame) -> DataFrame:
