@@ -3,7 +3,7 @@
 from closepass.functions.geometry import finite, norm3, separation
 from closepass.functions.text import classify_name, strip_ws, upper_clean
 from closepass.functions.times import (
-    grid_start_micros,
+    epoch_micros,
     parse_instant,
     parse_lenient_instant,
     parse_run_label,
@@ -11,6 +11,6 @@ from closepass.functions.times import (
 )
 
 __all__ = [
-    "classify_name", "finite", "grid_start_micros", "norm3", "parse_instant",
+    "classify_name", "finite", "epoch_micros", "norm3", "parse_instant",
     "parse_lenient_instant", "parse_run_label", "separation", "strip_ws", "upper_clean", "utc_date",
 ]

@@ -70,9 +70,6 @@ def epoch_micros(start: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-grid_start_micros = epoch_micros
-
-
 def iso_text(ts: Column) -> Column:
     """An instant as UTC ISO text with six fraction digits and '+00:00', e.g.
     ``2026-03-02T06:17:41.512093+00:00``; computed by arithmetic, so the session zone is unused."""

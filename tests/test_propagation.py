@@ -89,6 +89,14 @@ DEEP_SPACE = [
 ]
 
 
+def test_resonance_after_the_epoch(spark):
+    """Published position of the 12-hour resonance two hours after its epoch."""
+    cat = _catalog(spark, *DEEP_SPACE[1][:2])
+    rows = propagation.propagate(cat, start=_epoch(spark, cat), days=120 / 1440, step_minutes=120, orbits="deep").collect()
+    last = max(rows, key=lambda r: r.timestamp)
+    assert (last.x_km, last.y_km, last.z_km) == pytest.approx((15223.91713658, -17852.95881713, 25280.39558224), rel=1e-7)
+
+
 @pytest.mark.parametrize("l1, l2, states", DEEP_SPACE, ids=["11801", "08195", "28626"])
 def test_deep_space_published_vectors(spark, l1, l2, states):
     cat = _catalog(spark, l1, l2)
