@@ -54,7 +54,7 @@ class Recent(dict):
 
 
 class PrefixBpe:
-    """Encoder and decoder of one tokenizer file: a byte-level BPE with marked word ends, whose words never hold white space."""
+    """Encoder of one tokenizer file: a byte-level BPE with marked word ends, whose words never hold white space."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -63,7 +63,6 @@ class PrefixBpe:
         model = settings["model"]
         self.suffix = model["end_of_word_suffix"]
         ids = model["vocab"]
-        self.names = {i: name for name, i in ids.items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
         self.added = {t["content"].encode(): t["id"].to_bytes(4, "little") for t in settings["added_tokens"]}
         self.special = regex.compile(b"(" + b"|".join(map(regex.escape, self.added)) + b")") if self.added else None
         self.rank, self.parts = {}, {}
@@ -198,16 +197,25 @@ class PrefixBpe:
                 known[word] = found
         return b"".join(ids)
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' names, joined by spaces, as a tokenizer without a decoder gives them."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(maxsize=1)
 def prefix_bpe(path: str) -> PrefixBpe:
     return PrefixBpe(path)
 
 
+@lru_cache(maxsize=1)
+def token_names(path: str) -> dict[int, str]:
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    return {i: name for name, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+
+
+def decoder(path: str) -> Callable[[bytes], str]:
+    """Gives the tokens' names, joined by spaces, as a tokenizer without a decoder does."""
+    names = token_names(path)
+    return lambda ids: " ".join(map(names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def tokenizer_path() -> str:
     """word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -243,4 +251,4 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add the text of each row's ``ids``: doc_id, ids and text. Null and empty ids have an empty text."""
     path = tokenizer or tokenizer_path()
-    return add_values(encoded, "ids", "text", "string", ["doc_id", "ids"], lambda: prefix_bpe(path).decode)
+    return add_values(encoded, "ids", "text", "string", ["doc_id", "ids"], lambda: decoder(path))
