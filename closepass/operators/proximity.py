@@ -21,7 +21,7 @@ only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closepass.functions.geometry import separation
@@ -36,9 +36,11 @@ def _is_debris(object_type):
 
 
 def candidate_pairs(valid: DataFrame, max_km: float = MAX_DISTANCE_KM,
-                    cell_km: float | None = None) -> DataFrame:
+                    cell_km: float | None = None, new: Column | None = None) -> DataFrame:
     """Pairs at one instant with ``sat1 < sat2``, not both debris, strictly closer than ``max_km``.
 
+    With ``new``, a condition on the rows, only pairs of which at least one row meets it.
+
     Input: validated ephemeris rows (``timestamp`` a timestamp). Output columns: sat1, sat2,
     timestamp, sat1_object_type, sat2_object_type, distance_km and both velocity vectors
     (``v1x`` ... ``v2z``). Repeated input rows give repeated output rows.
@@ -50,7 +52,8 @@ def candidate_pairs(valid: DataFrame, max_km: float = MAX_DISTANCE_KM,
         raise ValueError("cell_km must be at least twice max_km")
     base = valid.select(
         "satnum", "object_type", "timestamp", "x_km", "y_km", "z_km",
-        "vx_km_s", "vy_km_s", "vz_km_s", _is_debris(F.col("object_type")).alias("deb"))
+        "vx_km_s", "vy_km_s", "vz_km_s", _is_debris(F.col("object_type")).alias("deb"),
+        (F.lit(True) if new is None else new).alias("new"))
 
     def home_cell(c):
         return F.floor(F.col(c) / F.lit(cell))
@@ -74,6 +77,8 @@ def candidate_pairs(valid: DataFrame, max_km: float = MAX_DISTANCE_KM,
             & (hc("cy") == rc("cy")) & (hc("cz") == rc("cz"))
             & ((hc("deb") & (hc("satnum") != rc("satnum")))
                | (~hc("deb") & (hc("satnum") < rc("satnum")))))
+    if new is not None:
+        cond &= hc("new") | rc("new")
     dist = separation((hc("x_km"), hc("y_km"), hc("z_km")), (rc("x_km"), rc("y_km"), rc("z_km")))
     joined = h.join(r, cond, "inner").select(
         hc("satnum").alias("hs"), rc("satnum").alias("rs"), hc("timestamp").alias("timestamp"),
@@ -106,13 +111,13 @@ def close_pairs(valid: DataFrame, max_km: float = MAX_DISTANCE_KM,
 
 def detections(valid: DataFrame, max_km: float = MAX_DISTANCE_KM,
                min_speed_km_s: float = MIN_RELATIVE_SPEED_KM_S,
-               cell_km: float | None = None) -> DataFrame:
+               cell_km: float | None = None, new: Column | None = None) -> DataFrame:
     """Distinct close pairs whose relative speed is strictly over ``min_speed_km_s``.
 
     The speed is computed only for pairs that passed the distance test. A slow sample is removed
     here, before sessions form, so it can never join two encounters into one.
     """
-    pairs = candidate_pairs(valid, max_km, cell_km)
+    pairs = candidate_pairs(valid, max_km, cell_km, new)
     speed = separation((F.col("v1x"), F.col("v1y"), F.col("v1z")),
                        (F.col("v2x"), F.col("v2y"), F.col("v2z")))
     return (pairs.withColumn("rel_velocity_km_s", speed)

@@ -1,28 +1,26 @@
 """Streaming detections and encounter events.
 
-``detection_stream`` is the batch grid join of :mod:`closepass.operators.proximity` written as a
-stream-stream inner join: every arriving row is deduplicated, placed in its home cell and (when
-not debris) copied to its reach cells, and Spark's symmetric hash join pairs it with every row of
-the same (instant, cell) that arrived before or with it. Rows may arrive in any order and at any
-lateness, so join and dedupe state are kept for the whole stream; ``lateness`` bounds them with a
-watermark when the feed promises a limit. Progress lives in the checkpoint folder, and the file
-sink commits each batch once, so a restart neither loses nor repeats a detection.
-
-``run_event_stream`` keeps encounter events current: each batch's detections are stored by
-(pair bucket, batch id), and the events of every bucket the batch touched are recomputed from all
+Each batch of arriving rows is stored, and the batch grid join of :mod:`closepass.operators.proximity` then finds the pairs
+of which at least one row is new. Rows may arrive in any order and at any lateness. Only stored rows within the time span of
+the batch are read, so a feed in order of time meets few of them. Progress and rows live in the checkpoint folder. All that a batch
+writes is keyed by its id, so a batch that is run again after a stop replaces its own output and neither loses nor repeats a detection.
+
+``run_event_stream`` keeps encounter events current: the events of every pair bucket with new detections are recomputed from all
 stored detections of that bucket and replace that bucket's events (dynamic partition overwrite).
-Both writes are keyed by the batch id, so a replayed batch rewrites the same folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from closepass.config import shuffles_freed
 from closepass.operators import proximity
 from closepass.operators.sessions import SESSION_GAP_MINUTES, detection_sessions, encounter_events
-from closepass.operators.states import STATE_COLUMNS, with_reason
+from closepass.operators.states import STATE_COLUMNS, valid_states
 from closepass.schemas import STATES
 
 DETECTION_COLUMNS = ["sat1", "sat2", "timestamp", "distance_km", "rel_velocity_km_s",
@@ -37,78 +35,83 @@ def read_states_stream(spark: SparkSession, source: str, files_per_batch: int =
             .option("recursiveFileLookup", "true").parquet(source))
 
 
-def detection_stream(states: DataFrame, max_km: float = proximity.MAX_DISTANCE_KM,
-                     min_speed_km_s: float = proximity.MIN_RELATIVE_SPEED_KM_S,
-                     cell_km: float | None = None, lateness: str | None = None) -> DataFrame:
-    """Detections of a stream of raw ephemeris rows, each emitted once."""
-    good = with_reason(states).filter(F.col("reason").isNull()) \
-        .select("satnum", "object_type", F.col("ts").alias("timestamp"), *STATE_COLUMNS)
-    if lateness:
-        good = good.withWatermark("timestamp", lateness)
-    unique = good.dropDuplicates(["satnum", "object_type", "timestamp", *STATE_COLUMNS])
-    pairs = proximity.candidate_pairs(unique, max_km, cell_km)
-    speed = F.sqrt((F.col("v1x") - F.col("v2x")) * (F.col("v1x") - F.col("v2x"))
-                   + (F.col("v1y") - F.col("v2y")) * (F.col("v1y") - F.col("v2y"))
-                   + (F.col("v1z") - F.col("v2z")) * (F.col("v1z") - F.col("v2z")))
-    return (pairs.withColumn("rel_velocity_km_s", speed)
-            .filter(F.col("rel_velocity_km_s") > F.lit(min_speed_km_s))
-            .select(*DETECTION_COLUMNS))
+def _schemas(spark: SparkSession) -> tuple[T.StructType, T.StructType, T.StructType]:
+    """Schemas of the stored rows and detections (with batch) and events (with bucket), derived from the same functions over
+    an empty input; nothing is run."""
+    valid = valid_states(spark.createDataFrame([], STATES))
+    none = proximity.detections(valid).select(*DETECTION_COLUMNS)
+    events = encounter_events(detection_sessions(none)).select(*EVENT_COLUMNS)
+    batch, bucket = T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())
+    return T.StructType(_stored(valid).schema.fields + [batch]), T.StructType(none.schema.fields + [batch]), T.StructType(events.schema.fields + [bucket])
+
+
+def _stored(valid: DataFrame) -> DataFrame:
+    # Parquet keeps the bounds of whole numbers for each file, which lets a batch skip files of other times.
+    return valid.select("satnum", "object_type", F.unix_micros("timestamp").alias("us"), *STATE_COLUMNS)
+
+
+def _create(spark: SparkSession, path: str, schema: T.StructType, part: str) -> None:
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(part).parquet(path)
+
+
+def _run(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int, after: Callable[[int], None] | None = None,
+         max_km: float = proximity.MAX_DISTANCE_KM, min_speed_km_s: float = proximity.MIN_RELATIVE_SPEED_KM_S, cell_km: float | None = None) -> None:
+    """Append the detections of all landed files to ``out``, calling ``after`` with the id of each batch."""
+    rows_path = f"{checkpoint}/rows"
+    row_schema, det_schema, _ = _schemas(spark)
+    _create(spark, rows_path, row_schema, "batch")
+    _create(spark, out, det_schema, "batch")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Rows repeated in one batch are stored once.
+        _stored(valid_states(batch)).distinct().write.mode("overwrite").parquet(f"{rows_path}/batch={batch_id}")
+        rows = spark.read.schema(row_schema).parquet(rows_path).where(F.col("batch") <= batch_id)
+        first, last = rows.where(F.col("batch") == batch_id).agg(F.min("us"), F.max("us")).first()
+        rows = rows.where(F.col("us").between(first, last)).withColumn("timestamp", F.timestamp_micros("us"))
+        found = proximity.detections(rows, max_km, min_speed_km_s, cell_km, new=F.col("batch") == batch_id)
+        # A row that comes again meets the same objects again.
+        known = spark.read.schema(det_schema).parquet(out).where(F.col("batch") < batch_id)
+        with shuffles_freed(spark):
+            found.select(*DETECTION_COLUMNS).subtract(known.select(*DETECTION_COLUMNS)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        if after:
+            after(batch_id)
+
+    q = (read_states_stream(spark, source, files_per_batch).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
 def run_detection_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                          files_per_batch: int = 1, **kw) -> None:
     """Process every landed file (in batches) into the detections table at ``out``; progress is
     kept in ``checkpoint``, so a later call resumes where this one stopped."""
-    q = (detection_stream(read_states_stream(spark, source, files_per_batch), **kw)
-         .writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
+    _run(spark, source, out, checkpoint, files_per_batch, **kw)
 
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("sat1", "sat2"), F.lit(buckets)).cast("int")
 
 
-def _stored_schemas(spark: SparkSession) -> tuple[T.StructType, T.StructType]:
-    """Schemas of the stored detections (with bucket and batch) and events (with bucket),
-    derived from the same functions over an empty input; nothing is run."""
-    none = detection_stream(spark.createDataFrame([], STATES)).select(*DETECTION_COLUMNS)
-    events = encounter_events(detection_sessions(none)).select(*EVENT_COLUMNS)
-    det = T.StructType(none.schema.fields + [T.StructField("bucket", T.IntegerType()),
-                                             T.StructField("batch", T.LongType())])
-    ev = T.StructType(events.schema.fields + [T.StructField("bucket", T.IntegerType())])
-    return det, ev
-
-
 def run_event_stream(spark: SparkSession, source: str, out: str, checkpoint: str, buckets: int = 64,
                      gap_minutes: float = SESSION_GAP_MINUTES, files_per_batch: int = 1, **kw) -> None:
     """Keep the encounter events table at ``out``/events current as rows land; stored
     detections go to ``out``/detections. Both tables exist (possibly empty) once this returns."""
     det_path, ev_path = f"{out}/detections", f"{out}/events"
-    det_schema, ev_schema = _stored_schemas(spark)
-    for path, schema, parts in ((det_path, det_schema, ("bucket", "batch")), (ev_path, ev_schema, ("bucket",))):
-        spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts).parquet(path)
+    _, det_schema, ev_schema = _schemas(spark)
+    _create(spark, ev_path, ev_schema, "bucket")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("bucket", _bucket(buckets)).withColumn("batch", F.lit(batch_id).cast("long"))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch").parquet(det_path))
-        stored_all = spark.read.schema(det_schema).parquet(det_path)
-        touched = [r["bucket"] for r in stored_all.filter(F.col("batch") == batch_id)
-                   .select("bucket").distinct().collect()]
+    def update(batch_id: int) -> None:
+        stored = spark.read.schema(det_schema).parquet(det_path).withColumn("bucket", _bucket(buckets))
+        touched = [r["bucket"] for r in stored.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
         if not touched:
             return
-        stored = stored_all.filter(F.col("bucket").isin(touched))
-        events = encounter_events(detection_sessions(stored.select(*DETECTION_COLUMNS), gap_minutes))
+        events = encounter_events(detection_sessions(stored.where(F.col("bucket").isin(touched)).select(*DETECTION_COLUMNS), gap_minutes))
         (events.withColumn("bucket", _bucket(buckets)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(ev_path))
 
-    q = (detection_stream(read_states_stream(spark, source, files_per_batch), **kw)
-         .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _run(spark, source, det_path, checkpoint, files_per_batch, update, **kw)
 
 
 def events_table(spark: SparkSession, out: str) -> DataFrame:
     """The current encounter events kept by :func:`run_event_stream`."""
-    return spark.read.schema(_stored_schemas(spark)[1]).parquet(f"{out}/events").select(*EVENT_COLUMNS)
+    return spark.read.schema(_schemas(spark)[2]).parquet(f"{out}/events").select(*EVENT_COLUMNS)

@@ -74,3 +74,16 @@ def test_event_stream_with_an_empty_first_batch_equals_batch(spark):
     got = S.events_table(spark, out)
     assert _sorted(got, S.EVENT_COLUMNS) == _sorted(want, S.EVENT_COLUMNS)
     assert got.filter((F.col("sat1") == 1) & (F.col("sat2") == 2)).count() == 2
+
+
+def test_a_batch_meets_stored_rows_without_state_stores(spark):
+    base = tempfile.mkdtemp(prefix="closepass-stream-")
+    out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
+    for k in (1, 2):
+        _land(spark, base, k)
+        S.run_detection_stream(spark, os.path.join(base, "landing"), out, ck)
+    # The third landing repeats a row whose pairs the second had already; its other pairs lie in both.
+    found = spark.read.parquet(out)
+    assert found.count() == found.select(*S.DETECTION_COLUMNS).distinct().count() > 0
+    assert {r.batch for r in found.select("batch").collect()} == {0, 1}
+    assert not os.path.exists(os.path.join(ck, "state"))
