@@ -106,7 +106,7 @@ def run_event_stream(spark: SparkSession, source: str, out: str, checkpoint: str
         if not touched:
             return
         events = encounter_events(detection_sessions(stored.where(F.col("bucket").isin(touched)).select(*DETECTION_COLUMNS), gap_minutes))
-        (events.withColumn("bucket", _bucket(buckets)).write.mode("overwrite")
+        (events.withColumn("bucket", _bucket(buckets)).repartition("bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(ev_path))
 
     _run(spark, source, det_path, checkpoint, files_per_batch, update, **kw)

@@ -87,3 +87,14 @@ def test_a_batch_meets_stored_rows_without_state_stores(spark):
     assert found.count() == found.select(*S.DETECTION_COLUMNS).distinct().count() > 0
     assert {r.batch for r in found.select("batch").collect()} == {0, 1}
     assert not os.path.exists(os.path.join(ck, "state"))
+
+
+def test_events_of_a_bucket_lie_in_one_file(spark):
+    base = tempfile.mkdtemp(prefix="closepass-stream-")
+    out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
+    for k in range(3):
+        _land(spark, base, k)
+    S.run_event_stream(spark, os.path.join(base, "landing"), out, ck, buckets=1, files_per_batch=3)
+    written = [f for _, _, names in os.walk(os.path.join(out, "events")) for f in names if f.endswith(".parquet")]
+    assert len(written) == 1 and S.events_table(spark, out).count() > 1
+    assert not os.path.exists(os.path.join(ck, "state"))
