@@ -289,3 +289,15 @@ def test_quality_counts_and_verdict(docs, none, rows):
     assert sorted((str(r.doc_id), *(r[c] for c in quality.COUNTS)) for r in found) == sorted((str(r[0]), *plain(r[1])) for r in rows)
     assert all(r.base_failed == (r.n_words < 10 or 5 * r.n_repeat_words > r.n_words) and not (r.kept and r.base_failed) for r in found)
     assert quality.judge(none).count() == 0
+
+
+def test_passages_take_one_python_worker_a_task(spark, docs, monkeypatch):
+    plans, stage = {}, repeats.stage
+
+    def noted(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, purpose)
+
+    monkeypatch.setattr(repeats, "stage", noted)
+    repeats.remove_passages(docs, words=51, carry=("doc_id", "text"))
+    assert plans["stretches"].count("MapInArrow") == 1
