@@ -52,6 +52,15 @@ def _add(df: DataFrame, **cols: Column) -> DataFrame:
     return df.withColumns(cols)
 
 
+def compiled(df: DataFrame) -> DataFrame:
+    """The same rows; Spark generates one function for the steps before this point and another for those after it.
+
+    Java never compiles a function of over 8,000 bytes of bytecode, and interpreting it takes several times as long. A long
+    chain of steps on many rows is therefore cut into shorter ones.
+    """
+    return df.select("*", F.explode(F.array(L(0))).alias("_once")).drop("_once")
+
+
 def _fmod(a: Column, b: float) -> Column:
     return a - F.when(a >= 0, F.floor(a / L(b))).otherwise(F.ceil(a / L(b))) * L(b)
 
@@ -336,9 +345,10 @@ def secular(d: DataFrame) -> DataFrame:
              nodem=C("nodem") + C("dnodt") * t, mm=C("mm") + C("dmdt") * t,
              dtheta=_fmod(C("gsto") + t * L(RPTIM), TWO_PI),
              res=F.get(F.when(t > 0, C("ahead")).otherwise(C("back")), F.floor(F.abs(t) / L(STEPP)).cast("int")))
+    d = compiled(d)
     xli, xni, atime = C("res.xli"), C("res.xni"), C("res.atime")
     xndt, xldot, xnddt = _dots(xli, xni, atime)
-    d = _add(d, rxndt=xndt, rxldot=xldot, rxnddt=xnddt, ft=t - atime)
+    d = _add(compiled(_add(d, rxndt=xndt, rxldot=xldot, ft=t - atime)), rxnddt=xnddt)
     ft = C("ft")
     nm_res = C("res.xni") + C("rxndt") * ft + C("rxnddt") * ft * ft * L(0.5)
     xl = C("res.xli") + C("rxldot") * ft + C("rxndt") * ft * ft * L(0.5)
@@ -368,7 +378,7 @@ def periodics(d: DataFrame) -> DataFrame:
     d = _add(d, pe=sol[0] + lun[0], pinc=sol[1] + lun[1], pl=sol[2] + lun[2], pgh=sol[3] + lun[3],
              ph=sol[4] + lun[4])
     inclp = C("xincp") + C("pinc")
-    d = _add(d, inclp=inclp, ep_d=C("ep") + C("pe"))
+    d = _add(compiled(d), inclp=inclp, ep_d=C("ep") + C("pe"))
     d = _add(d, sinip_d=F.sin(C("inclp")), cosip_d=F.cos(C("inclp")))
     sinip, cosip = C("sinip_d"), C("cosip_d")
     # Direct form at 0.2 rad or more.
@@ -392,7 +402,7 @@ def periodics(d: DataFrame) -> DataFrame:
     argp_d = F.when(lyddane, C("xls") - mp_d - cosip * C("node_lf")).otherwise(direct_argp)
     node_d = F.when(lyddane, C("node_lf")).otherwise(direct_node)
     deep = C("deep")
-    d = _add(d, ep=F.when(deep, C("ep_d")).otherwise(C("ep")),
+    d = _add(compiled(d), ep=F.when(deep, C("ep_d")).otherwise(C("ep")),
              xincp=F.when(deep, C("inclp")).otherwise(C("xincp")),
              argpp=F.when(deep, argp_d).otherwise(C("argpp")),
              nodep=F.when(deep, node_d).otherwise(C("nodep")),

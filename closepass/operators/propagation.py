@@ -11,7 +11,8 @@ with the model's ten guarded Newton steps, unrolled.
 
 Every step is its own projection, and samples are dropped with a generator that emits zero or one
 row rather than with a filter: a filter would be pushed down through the whole chain and have
-every column's definition substituted into it, which grows without bound.
+every column's definition substituted into it, which grows without bound. The chain is cut with
+:func:`closepass.operators.deepspace.compiled`, so that Java compiles all of it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from closepass.config import shared_dir
 from closepass.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
 from closepass.operators import deepspace
 from closepass.operators.coverage import DEFAULT_DAYS, DEFAULT_GRID_START, DEFAULT_STEP_MINUTES, grid_size
+from closepass.operators.deepspace import compiled
 from closepass.operators.states import EARTH_RADIUS_KM, STATE_COLUMNS
 from closepass.operators.tle import elements
 
@@ -188,25 +190,28 @@ def propagate_samples(d: DataFrame, deep: bool) -> DataFrame:
     eccentricity out of range, 4 semi-latus rectum negative, 6 orbit decayed)."""
     one = L(1.0)
     t = C("t")
+    # Deep-space records never have the higher drag terms, so their columns need not be carried.
+    simple = L(True) if deep else C("isimp")
     t2 = t * t
     xmdf = C("mo") + C("mdot") * t
     delomg = C("omgcof") * t
     delm = C("xmcof") * (F.pow(one + C("eta") * F.cos(xmdf), L(3.0)) - C("delmo"))
     d = _add(d, xmdf=xmdf, argpdf=C("argpo") + C("argpdot") * t, nodem=C("nodeo") + C("nodedot") * t
-             + C("nodecf") * t2, dcorr=F.when(C("isimp"), L(0.0)).otherwise(delomg + delm))
+             + C("nodecf") * t2, dcorr=F.when(simple, L(0.0)).otherwise(delomg + delm))
     mm = C("xmdf") + C("dcorr")
     t3 = t2 * t
     t4 = t3 * t
     d = _add(d, mm=mm, argpm=C("argpdf") - C("dcorr"),
-             tempa=one - C("cc1") * t - F.when(C("isimp"), L(0.0)).otherwise(
+             tempa=one - C("cc1") * t - F.when(simple, L(0.0)).otherwise(
                  C("d2") * t2 + C("d3") * t3 + C("d4") * t4),
-             tempe=C("bstar") * C("cc4") * t + F.when(C("isimp"), L(0.0)).otherwise(
+             tempe=C("bstar") * C("cc4") * t + F.when(simple, L(0.0)).otherwise(
                  C("bstar") * C("cc5") * (F.sin(mm) - C("sinmao"))),
-             templ=C("t2cof") * t2 + F.when(C("isimp"), L(0.0)).otherwise(
+             templ=C("t2cof") * t2 + F.when(simple, L(0.0)).otherwise(
                  C("t3cof") * t3 + t4 * (C("t4cof") + t * C("t5cof"))),
              nm=C("no"), em=C("ecco"), inclm=C("inclo"))
+    d = compiled(d)
     if deep:
-        d = deepspace.secular(d)
+        d = compiled(deepspace.secular(d))
     am = F.pow(_div(L(XKE), C("nm")), L(X2O3)) * C("tempa") * C("tempa")
     d = _add(d, err2=F.coalesce(C("nm") <= 0.0, L(True)), am=am, em=C("em") - C("tempe"), mm=C("mm") + C("no") * C("templ"))
     d = _add(d, nm=_div(L(XKE), F.pow(C("am"), L(1.5))), err1=~F.isnan("em") & ((C("em") >= 1.0) | (C("em") < -0.001)),
@@ -216,7 +221,7 @@ def propagate_samples(d: DataFrame, deep: bool) -> DataFrame:
     d = _add(d, mp=_fmod(C("xlm") - C("argpm") - C("nodem"), TWO_PI),
              ep=C("em"), xincp=C("inclm"), argpp=C("argpm"), nodep=C("nodem"))
     if deep:
-        d = deepspace.periodics(d)
+        d = compiled(deepspace.periodics(compiled(d)))
     else:
         d = _add(d, sinip=C("sinio"), cosip=C("cosio"), err3=L(False))
     axnl = C("ep") * F.cos(C("argpp"))
@@ -224,7 +229,9 @@ def propagate_samples(d: DataFrame, deep: bool) -> DataFrame:
     d = _add(d, axnl=axnl, aynl=C("ep") * F.sin(C("argpp")) + tmp * C("aycof"),
              u=_fmod(C("mp") + C("argpp") + C("nodep") + tmp * C("xlcof") * axnl - C("nodep"), TWO_PI))
     d = _add(d, eo1=C("u"), tem5=L(9999.9))
-    for _ in range(10):
+    for i in range(10):
+        if i % 5 == 0:
+            d = compiled(d)
         sin_e, cos_e = F.sin(C("eo1")), F.cos(C("eo1"))
         raw = ((C("u") - C("aynl") * cos_e + C("axnl") * sin_e - C("eo1"))
                / (one - cos_e * C("axnl") - sin_e * C("aynl")))
@@ -232,7 +239,7 @@ def propagate_samples(d: DataFrame, deep: bool) -> DataFrame:
         step = F.greatest(F.least(C("raw"), L(0.95)), L(-0.95))
         d = _add(d, eo1=F.when(C("active"), C("eo1") + step).otherwise(C("eo1")),
                  tem5=F.when(C("active"), step).otherwise(C("tem5")))
-    d = _add(d, sineo1=F.sin(C("eo1")), coseo1=F.cos(C("eo1")))
+    d = _add(compiled(d), sineo1=F.sin(C("eo1")), coseo1=F.cos(C("eo1")))
     ecose = C("axnl") * C("coseo1") + C("aynl") * C("sineo1")
     el2 = C("axnl") * C("axnl") + C("aynl") * C("aynl")
     d = _add(d, esine=C("axnl") * C("sineo1") - C("aynl") * C("coseo1"), el2=el2,
@@ -250,7 +257,7 @@ def propagate_samples(d: DataFrame, deep: bool) -> DataFrame:
              tp2=L(0.5 * J2) * invpl * invpl)
     if deep:
         d = deepspace.short_period_terms(d)
-    d = _add(d,
+    d = _add(compiled(d),
              mrt=C("rl") * (one - L(1.5) * C("tp2") * C("betal") * C("con41"))
              + L(0.5) * C("tp1") * C("x1mth2") * C("cos2u"),
              su=C("su") - L(0.25) * C("tp2") * C("x7thm1") * C("sin2u"),

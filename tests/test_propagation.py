@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 
@@ -131,6 +132,20 @@ def test_near_earth_only_equals_all_orbits(spark):
     assert sorted(map(tuple, near)) == sorted(map(tuple, every))
 
 
+@pytest.mark.parametrize("orbits, lines", [("near", (L1, L2)), ("deep", DEEP_SPACE[1][:2])], ids=["near", "deep"])
+def test_java_compiles_all_steps_of_a_sample(spark, capsys, orbits, lines):
+    """Java only interprets functions of over 8,000 bytes."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        propagation.propagate(_catalog(spark, *lines), orbits=orbits).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    parts = re.split(r"== Subtree \d+", capsys.readouterr().out)
+    sizes = [int(re.search(r"maxMethodCodeSize:(\d+)", part)[1]) for part in parts if "Generate inline" in part]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_task_count_follows_samples(spark, monkeypatch):
     cat = spark.createDataFrame([("VANGUARD 1", 5, "SATELLITE", L1, L2)] * 3, CATALOG)
     monkeypatch.setattr(propagation, "SAMPLES_PER_TASK", 10)
